@@ -23,7 +23,7 @@ def parse_date(c: Column | str, fmt: str | None = None,
     Use ``'d.M.yyyy'`` for day.month.year with or without zero padding.
     ``valid_years`` (inclusive) turns dates outside that range into NULL.
     """
-    parsed = F.try_to_date(_col(c).cast("string"), F.lit(fmt or "yyyy-MM-dd"))
+    parsed = F.try_to_date(_col(c).cast("string"), fmt or "yyyy-MM-dd")
     return _within_years(parsed, valid_years)
 
 

@@ -35,8 +35,10 @@ def student_t_p_value(t: Column | str, dof: Column | str, alternative: str = "tw
         raise ValueError(f"alternative must be one of {ALTERNATIVES}")
     t, dof = _col(t), _col(dof)
     x = dof / (dof + t * t)
-    two_sided = F.least(F.greatest(regularized_beta(x, dof / 2, F.lit(0.5)), F.lit(0.0)), F.lit(1.0))
+    known = t.isNotNull() & dof.isNotNull()
+    # least/greatest skip NULLs, so the clamp is applied only to known values.
+    two_sided = F.when(known, F.least(F.greatest(regularized_beta(x, dof / 2, F.lit(0.5)), F.lit(0.0)), F.lit(1.0)))
     if alternative == "two-sided":
         return two_sided
     toward = t > 0 if alternative == "greater" else t < 0
-    return F.when(toward, two_sided / 2).otherwise(1 - two_sided / 2)
+    return F.when(known, F.when(toward, two_sided / 2).otherwise(1 - two_sided / 2))
