@@ -21,6 +21,7 @@ from quarry.operators.ordering import top_k
 from quarry.operators.profile import cleaning_audit, column_profile, histogram
 from quarry.operators.stats import moments, one_sample_result, tests_frame, welch_result
 from quarry.plans._io import table
+from quarry.plans._sql import profile_sql
 from quarry.session import input_tag, shared_dir
 from quarry.sources.tables import write_table
 
@@ -218,18 +219,6 @@ JOIN (SELECT {', '.join(RAW_COLUMNS)}, count(*) AS copies FROM hospital_stays
 """
 
 
-def profile_sql(table_name: str, columns: list[tuple[str, str]]) -> str:
-    """Reference SQL of a column profile of ``table_name`` with ``(column, type)`` pairs."""
-    parts = []
-    for i, (c, t) in enumerate(columns):
-        parts.append(
-            f"SELECT {i} AS pos, '{c}' AS \"column\", '{t}' AS type, count(*) AS rows, "
-            f"count(*) - count(\"{c}\") AS missing, (count(*) - count(\"{c}\")) / count(*) AS missing_share, "
-            f"count(DISTINCT \"{c}\") AS distinct_values FROM {table_name}")
-    return ("SELECT \"column\", type, rows, missing, missing_share, distinct_values FROM (\n"
-            + "\nUNION ALL ".join(parts) + "\n) ORDER BY missing DESC, pos")
-
-
 RAW_TYPES = [(c, "bigint" if c in INTEGER_COLUMNS else "string") for c in RAW_COLUMNS]
 HOSPITAL_COLUMN_PROFILE_SQL = profile_sql("hospital_stays", RAW_TYPES)
 
