@@ -20,6 +20,18 @@ def as_list(x) -> list:
     return list(x)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Bytes of the inputs ``df`` reads, from file statistics; no job runs.
+
+    The sum of the size estimates of the plan's leaf relations (files,
+    checkpoints, local rows).  Joins and filters are not modelled: without
+    column statistics Spark would multiply the sizes of joined inputs, which
+    says nothing about how many rows reach an aggregate.
+    """
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+
+
 def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = F.lit(True)
     for k in keys:
@@ -27,6 +39,15 @@ def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[s
     return cond
 
 
+def scalar_row(stats: DataFrame) -> Column:
+    """The single row of ``stats`` as one struct-valued scalar subquery.
+
+    Reading several figures through one subquery runs the aggregate once;
+    use ``scalar_row(stats)[name]`` for each figure.
+    """
+    return stats.select(F.struct(*[col(c) for c in stats.columns]).alias("_row")).scalar()
+
+
 def attach(df: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of ``stats`` (one row per group of ``by``) to ``df``.
 
@@ -38,7 +59,8 @@ def attach(df: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame
     """
     by = list(by)
     if not by:
-        return df.select("*", *[stats.select(col(c)).scalar().alias(c) for c in stats.columns])
+        row = scalar_row(stats)
+        return df.select("*", *[row[c].alias(c) for c in stats.columns])
     s = stats.alias("_stats")
     d = df.alias("_detail")
     cond = F.lit(True)

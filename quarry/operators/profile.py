@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
-from quarry.operators._util import as_list, attach, col
+from quarry.operators._util import as_list, attach, col, scalar_row
 from quarry.operators.aggregate import quantile_expr
+from quarry.operators.quantiles import choose_method, ranked_quantiles
 
 
 def _text_key(field) -> Column:
@@ -72,21 +73,32 @@ def string_columns(df: DataFrame) -> list[str]:
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None, by: Sequence[str] = (),
-                     approx: bool = False) -> DataFrame:
+                     method: str = "auto") -> DataFrame:
     """Per numeric column: n, mean, sample std, min, quartiles, max and IQR.
 
-    Quartiles are exact with linear interpolation unless ``approx``.  All
+    Quartiles are exact with linear interpolation; ``method='ranks'`` finds
+    them by distributed rank selection (for columns with very many distinct
+    values), ``'approx'`` with a Greenwald-Khanna sketch, and ``'auto'``
+    picks ``exact`` or ``ranks`` from the input's estimated size.  All
     figures are doubles; ``std`` is NULL below two values.
     """
+    method = choose_method(df, method)
     cols = as_list(cols) or numeric_columns(df)
     by = as_list(by)
     structs = [F.struct(F.lit(i).alias("position"), F.lit(c).alias("column"), col(c).cast("double").alias("value"))
                for i, c in enumerate(cols)]
     long = df.select(*[col(b) for b in by], F.inline(F.array(*structs)))
     v = F.col("value")
-    agg = long.groupBy(*[col(b) for b in by], "position", "column").agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), quantile_expr(v, [0.25, 0.5, 0.75], approx).alias("_q"), F.max(v).alias("max"))
+    keys = [*by, "position", "column"]
+    moments = [F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+               F.min(v).alias("min"), F.max(v).alias("max")]
+    if method == "ranks":
+        agg = long.groupBy(*[col(k) for k in keys]).agg(*moments)
+        q = ranked_quantiles(long, "value", [0.25, 0.5, 0.75], keys, name="_q").drop("n")
+        agg = attach(agg, q, keys)
+    else:
+        agg = long.groupBy(*[col(k) for k in keys]).agg(
+            *moments, quantile_expr(v, [0.25, 0.5, 0.75], method == "approx").alias("_q"))
     return (agg.select(*[col(b) for b in by], "position", "column", "n", "mean",
                        F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min",
                        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
@@ -163,7 +175,8 @@ def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
     """
     v = col(column)
     bounds = df.agg(F.min(v).cast("double").alias("lo"), F.max(v).cast("double").alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    row = scalar_row(bounds)
+    lo, hi = row["lo"], row["hi"]
     width = (hi - lo) / F.lit(float(bins))
     idx = F.when(hi == lo, F.lit(0)).otherwise(
         F.least(F.floor((v.cast("double") - lo) / width), F.lit(bins - 1))).cast("int")
@@ -197,7 +210,7 @@ def box_stats(df: DataFrame, column: str, by: Sequence[str] = (), k: float = 1.5
         F.min(F.when(inside, F.col("_v"))).alias("whisker_low"),
         F.max(F.when(inside, F.col("_v"))).alias("whisker_high"),
         F.count_if(F.col("_v").isNotNull() & ~inside).alias("outliers"))
-    return attach(q, w, by) if by else q.select("*", *[w.select(c).scalar().alias(c) for c in w.columns])
+    return attach(q, w, by)
 
 
 def pair_density(df: DataFrame, x: str, y: str, count: str = "n") -> DataFrame:

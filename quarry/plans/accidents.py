@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.functions.labels import not_equal_or_missing
+from quarry.operators._util import scalar_row
 from quarry.operators.columns import replace_values
 from quarry.operators.ordering import top_k
 from quarry.operators.reshape import crosstab, crosstab_percent
@@ -58,10 +59,9 @@ def size_profile(accidents: DataFrame, k: float = 1.5) -> DataFrame:
     """
     pc = F.col("participants_count")
     counts = accidents.where(pc.isNotNull()).groupBy(pc).agg(F.count(F.lit(1)).alias("n"))
-    q = counts.agg(F.percentile(pc, [0.25, 0.75], F.col("n")).alias("q"))
-    q1, q3 = q.select(F.col("q")[0]).scalar(), q.select(F.col("q")[1]).scalar()
+    figures = scalar_row(counts.agg(F.percentile(pc, [0.25, 0.75], F.col("n")).alias("q"), F.sum("n").alias("total")))
+    q1, q3, total = figures["q"][0], figures["q"][1], figures["total"]
     iqr = q3 - q1
-    total = counts.agg(F.sum("n")).scalar()
     return counts.select(
         pc, "n", F.try_divide(F.col("n").cast("double"), total).alias("share"),
         (pc <= 0).alias("nonpositive"), (pc > 5).alias("above_five"),

@@ -58,20 +58,23 @@ def _measure_sql(c: str) -> str:
 def measure_gaps(panels: dict[str, DataFrame]) -> DataFrame:
     """Per measure column: rows, missing cells after parsing and negative values.
 
-    Each panel is scanned once with one aggregate of all its columns.
+    The cells of all panels are stacked into ``(table, column, text)`` rows
+    in one narrow pass, each cell is parsed once, and the counts come from a
+    single grouped aggregate, so the work does not grow with a wide
+    expression per column.
     """
-    parts = []
-    for name, df in panels.items():
-        cols = measure_columns(df)
-        structs = [F.struct(F.lit(i).alias("position"), F.lit(name).alias("table"), F.lit(c).alias("column"),
-                            F.count(F.lit(1)).alias("rows"), F.count_if(parse_measure(c).isNull()).alias("missing"),
-                            F.count_if(parse_measure(c) < 0).alias("negatives"))
-                   for i, c in enumerate(cols)]
-        parts.append(df.agg(F.array(*structs).alias("_g")).select(F.inline("_g")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("table", "position").drop("position")
+    stacked = None
+    for t, (name, df) in enumerate(panels.items()):
+        cells = [F.struct(F.lit(t * 1000 + i).alias("position"), F.lit(name).alias("table"),
+                          F.lit(c).alias("column"), F.col(c).alias("text"))
+                 for i, c in enumerate(measure_columns(df))]
+        part = df.select(F.inline(F.array(*cells)))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    value = parse_measure("text")
+    return (stacked.groupBy("position", "table", "column")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(value.isNull()).alias("missing"),
+                 F.count_if(value < 0).alias("negatives"))
+            .orderBy("position").drop("position"))
 
 
 def write_typed_panels(panels: dict[str, DataFrame], out_dir: str) -> dict[str, str]:

@@ -23,6 +23,8 @@ DEFAULT_CONF = {
     # Parquet files are read in splits of this size; 128 MB keeps a task's
     # input well inside executor memory at any table size.
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+    # Remove reliable checkpoints once the DataFrame that owns them is gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
