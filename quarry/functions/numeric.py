@@ -40,6 +40,15 @@ def round_half_up(c: Column | str, digits: int = 0) -> Column:
     return F.round(_col(c), digits)
 
 
+def round_value(c: Column | str, digits: int = 0, mode: str = "sql") -> Column:
+    """Round for display: ``sql`` (half away from zero) or ``pandas`` (scaled, half to even)."""
+    if mode == "sql":
+        return round_half_up(c, digits)
+    if mode == "pandas":
+        return round_like_pandas(c, digits)
+    raise ValueError("mode must be 'sql' or 'pandas'")
+
+
 def round_like_pandas(c: Column | str, digits: int = 0) -> Column:
     """Round as pandas does: scale by 10^digits, round half to even, scale back."""
     factor = float(10 ** digits)

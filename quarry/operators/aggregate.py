@@ -65,6 +65,16 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return df.select(col(column)).distinct().orderBy(col(column).asc_nulls_first())
 
 
+def any_match(df: DataFrame, column: str, regex: str) -> DataFrame:
+    """One row: whether any value of ``column`` matches ``regex`` (NULL never matches).
+
+    Useful as a guard, for example that no value has a decimal point before
+    casting a column to an integer type.
+    """
+    return df.agg(F.coalesce(F.bool_or(F.coalesce(col(column).rlike(regex), F.lit(False))), F.lit(False))
+                  .alias("any_match"))
+
+
 def quantile_expr(c: Column | str, probs: Sequence[float], approx: bool = False,
                   accuracy: int = 10000) -> Column:
     """Array of quantiles of one column (NULLs ignored).

@@ -115,6 +115,12 @@ def apply_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.select(*[col(c).cast(types[c]).alias(c) if c in types else col(c) for c in df.columns])
 
 
+def date_parts(df: DataFrame, column: str, prefix: str | None = None) -> DataFrame:
+    """Add the year and month of a date column (``<prefix>_year``, ``<prefix>_month``)."""
+    p = prefix or column
+    return df.withColumns({f"{p}_year": F.year(col(column)), f"{p}_month": F.month(col(column))})
+
+
 def scale_columns(df: DataFrame, cols: Sequence[str], factor: float) -> DataFrame:
     """Multiply many columns by one factor, such as millions to units."""
     return df.withColumns({c: col(c) * F.lit(factor) for c in as_list(cols)})

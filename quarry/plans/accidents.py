@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.functions.labels import not_equal_or_missing
 from quarry.operators._util import scalar_row
-from quarry.operators.columns import replace_values
+from quarry.operators.columns import normalize_column_names, replace_values
 from quarry.operators.ordering import top_k
 from quarry.operators.reshape import crosstab, crosstab_percent
 from quarry.operators.stats import correlation_matrix
@@ -36,6 +36,22 @@ NUMERIC_COLUMNS = ("lat", "lon", "scheme", "injured_count", "participants_count"
 CONTRAST_ATTRIBUTES = ("light", "weather", "category", "road_conditions", "participant_categories")
 
 
+# Nested fields of the raw accident export arrive flattened with dotted
+# names; the coordinate pair is renamed to latitude and longitude.
+NESTED_PREFIX = r"^properties\."
+COORDINATE_RENAMES = {"point.lat": "lat", "point.long": "lon"}
+
+
+def clean_accident_columns(raw: DataFrame) -> DataFrame:
+    """Drop the ``properties.`` prefix of flattened names and rename the coordinates.
+
+    Names are also stripped, lower-cased and given ``_`` for spaces; two
+    columns that would end up with one name fail the job.
+    """
+    renamed = raw.toDF(*[COORDINATE_RENAMES.get(c, c) for c in raw.columns])
+    return normalize_column_names(renamed, remove=NESTED_PREFIX)
+
+
 def first_drivers(participants: DataFrame, cols=("gender", "health_status")) -> DataFrame:
     """One row per accident with a driver: its first driver's ``id, participant_seq`` and ``cols``."""
     drivers = participants.where(F.col("role") == DRIVER)

@@ -174,3 +174,19 @@ def test_membership_stats(spark):
     out = rows_of_spark(sets.membership_stats(df, [("a", F.col("a")), ("b", F.col("b"))],
                                               {"n": F.count_distinct("id")}))
     assert out == [("a", 1), ("b", 1), ("none", 1)]
+
+
+def test_small_helpers(spark):
+    from quarry.plans.accidents import clean_accident_columns
+    df = spark.createDataFrame([("1.5", dt.date(2021, 3, 4))], "t string, d date")
+    assert aggregate.any_match(df, "t", r"\.").collect()[0][0] is True
+    assert aggregate.any_match(df.where("false"), "t", r"\.").collect()[0][0] is False
+    parts = columns.date_parts(df, "d").collect()[0]
+    assert (parts["d_year"], parts["d_month"]) == (2021, 3)
+    x = spark.createDataFrame([(1.015,)], "x double").select(qf.round_value(F.col("x").cast("decimal(10,3)"), 2),
+                                                               qf.round_value("x", 2, "pandas")).collect()[0]
+    assert float(x[0]) == 1.02 and x[1] == 1.01
+    # Made-up raw export names with the nested prefix and coordinates.
+    raw = spark.createDataFrame([(1, "day", 55.7, 37.6)], "`properties.id` int, `properties.light` string, "
+                                                          "`point.lat` double, `point.long` double")
+    assert clean_accident_columns(raw).columns == ["id", "light", "lat", "lon"]
