@@ -61,10 +61,16 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
 
 
 def shared_dir(spark: SparkSession, *parts: str, fallback: str | None = None) -> str:
-    """A stable folder under the shared checkpoint folder for written tables."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or fallback
+    """A stable folder for written tables under the cluster's shared storage.
+
+    Uses ``spark.checkpoint.dir``; when the session has none, the session's
+    warehouse folder (``spark.sql.warehouse.dir``, where managed tables live)
+    or else ``fallback``.
+    """
+    base = (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir", None)
+            or fallback)
     if not base:
-        base = checkpoint_dir(spark)
+        raise RuntimeError("no shared folder: set spark.checkpoint.dir or spark.sql.warehouse.dir")
     return os.path.join(base, "quarry-tables", *parts)
 
 
