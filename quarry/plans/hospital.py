@@ -19,7 +19,7 @@ from quarry.operators.aggregate import quantile_expr
 from quarry.operators.cleaning import duplicate_rows
 from quarry.operators.columns import apply_types, narrow_numeric_types
 from quarry.operators.ordering import top_k
-from quarry.operators.profile import cleaning_audit, column_profile, histogram
+from quarry.operators.profile import box_stats, cleaning_audit, column_profile, histogram
 from quarry.operators.stats import moments, one_sample_result, tests_frame, welch_result
 from quarry.plans._io import table
 from quarry.plans._sql import profile_sql
@@ -143,6 +143,30 @@ FROM s
 """)
 
 
+def stay_box_by_department(stays: DataFrame, k: float = 1.5) -> DataFrame:
+    """Box-plot figures of bed days per department: quartiles, IQR, whiskers, outliers.
+
+    Fences are computed per department by aggregation and joined back on the
+    department; the fence table has one row per department.
+    """
+    box = box_stats(stays, "bed_days", ["dept"], k)
+    return box.select("dept", "q1", "median", "q3", "iqr", F.col("whisker_low").cast("bigint").alias("whisker_low"),
+                      F.col("whisker_high").cast("bigint").alias("whisker_high"), "outliers")
+
+
+HOSPITAL_STAY_BOX_BY_DEPARTMENT_SQL = _with_clean("""
+, q AS (SELECT dept, quantile_cont(bed_days, 0.25) AS q1, quantile_cont(bed_days, 0.5) AS median,
+               quantile_cont(bed_days, 0.75) AS q3 FROM clean GROUP BY dept),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.dept, f.q1, f.median, f.q3, f.iqr,
+       min(c.bed_days) FILTER (WHERE c.bed_days BETWEEN f.lo AND f.hi) AS whisker_low,
+       max(c.bed_days) FILTER (WHERE c.bed_days BETWEEN f.lo AND f.hi) AS whisker_high,
+       count(*) FILTER (WHERE c.bed_days < f.lo OR c.bed_days > f.hi) AS outliers
+FROM f JOIN clean c ON c.dept IS NOT DISTINCT FROM f.dept
+GROUP BY f.dept, f.q1, f.median, f.q3, f.iqr
+""")
+
+
 def stay_histogram(stays: DataFrame, bins: int = 30) -> DataFrame:
     """Equal-width bins of bed days; the maximum falls in the last bin."""
     return histogram(stays, "bed_days", bins)
@@ -284,6 +308,10 @@ def hospital_stay_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stay_summary(clean_stays(_raw(spark, data_dir)))
 
 
+def hospital_stay_box_by_department_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stay_box_by_department(clean_stays(_raw(spark, data_dir)))
+
+
 def hospital_stay_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stay_histogram(clean_stays(_raw(spark, data_dir)))
 

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.operators.aggregate import value_counts
-from quarry.operators.profile import column_profile, describe_categorical, describe_numeric, missing_patterns
+from quarry.operators.profile import (column_profile, dataset_report, describe_categorical, describe_numeric,
+                                      missing_patterns)
 from quarry.plans._io import table
 from quarry.plans._sql import profile_sql
 from quarry.sources.zipped import read_zipped_csv
@@ -89,6 +90,11 @@ def startups_describe_categorical_job(spark: SparkSession, data_dir: str) -> Dat
     return describe_categorical(_raw(spark, data_dir))
 
 
+def startups_dataset_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per raw column: profile, numeric summary and commonest text value together."""
+    return dataset_report(_raw(spark, data_dir))
+
+
 def startups_missing_patterns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_patterns(_raw(spark, data_dir))
 

@@ -21,6 +21,10 @@ CASES = {
                               "max bigint, iqr double, whisker_low bigint, whisker_high bigint, outliers bigint"),
     "hospital_stay_histogram": (h.hospital_stay_histogram_job, h.HOSPITAL_STAY_HISTOGRAM_SQL,
                                 "bin int, bin_low double, bin_high double, n bigint"),
+    "hospital_stay_box_by_department": (h.hospital_stay_box_by_department_job,
+                                        h.HOSPITAL_STAY_BOX_BY_DEPARTMENT_SQL,
+                                        "dept string, q1 double, median double, q3 double, iqr double, "
+                                        "whisker_low bigint, whisker_high bigint, outliers bigint"),
     "hospital_top_departments": (h.hospital_top_departments_job, h.HOSPITAL_TOP_DEPARTMENTS_SQL,
                                  "dept string, mean_bed_days double, stays bigint"),
     "hospital_monthly_admissions": (h.hospital_monthly_admissions_job, h.HOSPITAL_MONTHLY_ADMISSIONS_SQL,

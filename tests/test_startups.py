@@ -62,3 +62,12 @@ def test_zip_reader_rejects_other_header(spark, tmp_path):
     _zip(tmp_path / "two.zip", ["a", "c"], [["3", "4"]])
     with pytest.raises(Exception, match="header"):
         s.read_zipped_csv(spark, str(tmp_path), sep=";", columns=["a", "b"]).collect()
+
+
+def test_dataset_report_joins_summaries(spark):
+    rep = {r["column"]: r for r in s.startups_dataset_report_job(spark, data_dir("sf0.01")).collect()}
+    prof = {r["column"]: r for r in s.startups_column_profile_job(spark, data_dir("sf0.01")).collect()}
+    assert set(rep) == set(prof) and len(rep) == 41
+    assert rep["seed"]["num_median"] is not None and rep["seed"]["top"] is None
+    assert rep["status"]["top"] is not None and rep["status"]["num_mean"] is None
+    assert all(rep[c]["missing"] == prof[c]["missing"] for c in rep)
