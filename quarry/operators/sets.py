@@ -7,8 +7,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from quarry.operators._util import col
-
 
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Positional union that keeps duplicates; names come from the first input."""

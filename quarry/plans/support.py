@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from quarry.operators.aggregate import quantile_expr
+from quarry.operators._util import attach
+from quarry.operators.quantiles import group_quantiles
 
 
 def tagged(old: DataFrame, new: DataFrame, labels=("old", "new")) -> DataFrame:
@@ -36,17 +37,19 @@ def support_volume_change(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def support_median_times(old: DataFrame, new: DataFrame) -> DataFrame:
     """Median minutes to first reply and to resolution per period, with change from the previous period."""
-    t = tagged(old, new)
-    per = t.groupBy("period", "_order").agg(
-        quantile_expr(_minutes("created_at", "first_reply_at"), [0.5])[0].alias("median_first_reply_min"),
-        quantile_expr(_minutes("created_at", "resolved_at"), [0.5])[0].alias("median_resolution_min"))
+    t = tagged(old, new).select("period", "_order", _minutes("created_at", "first_reply_at").alias("reply"),
+                                _minutes("created_at", "resolved_at").alias("resolution"))
+    keys = ["period", "_order"]
+    per = t.select(*keys).distinct()
+    for c, out in (("reply", "median_first_reply_min"), ("resolution", "median_resolution_min")):
+        m = group_quantiles(t, c, [0.5], keys, name="_m").select(*keys, F.col("_m")[0].alias(out))
+        per = attach(per, m, keys)
     w = Window.orderBy("_order")
-    out = per
     for c in ("median_first_reply_min", "median_resolution_min"):
         prev = F.lag(c).over(w)
-        out = out.withColumn(f"{c}_change", F.col(c) - prev).withColumn(
+        per = per.withColumn(f"{c}_change", F.col(c) - prev).withColumn(
             f"{c}_change_pct", F.try_divide((F.col(c) - prev) * F.lit(100.0), prev))
-    return out.orderBy("_order").drop("_order")
+    return per.orderBy("_order").drop("_order")
 
 
 def support_channel_mix(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -62,9 +65,10 @@ def support_channel_mix(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def support_channel_speed(old: DataFrame, new: DataFrame) -> DataFrame:
     """Channels ranked by median minutes to first reply over both periods (fastest first)."""
-    t = tagged(old, new)
-    per = t.groupBy("channel").agg(F.count(F.lit(1)).alias("tickets"),
-                                   quantile_expr(_minutes("created_at", "first_reply_at"), [0.5])[0]
-                                   .alias("median_first_reply_min"))
+    t = tagged(old, new).select("channel", _minutes("created_at", "first_reply_at").alias("reply"))
+    counts = t.groupBy("channel").agg(F.count(F.lit(1)).alias("tickets"))
+    medians = group_quantiles(t, "reply", [0.5], ["channel"], name="_m").select(
+        "channel", F.col("_m")[0].alias("median_first_reply_min"))
+    per = attach(counts, medians, ["channel"])
     return per.withColumn("rank", F.rank().over(Window.orderBy(F.col("median_first_reply_min").asc_nulls_last()))
                           ).orderBy("rank", "channel")
