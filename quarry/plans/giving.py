@@ -33,10 +33,11 @@ def giving_monthly_active(facts: DataFrame) -> DataFrame:
                                              F.col("paid_at").alias("donation_date")))
 
 
-def giving_cohort_retention(facts: DataFrame) -> DataFrame:
-    """Monthly cohort retention of paying donors."""
-    return donor_cohort_retention(facts.select(F.col("donor_id").alias("user_id"),
-                                               F.col("paid_at").alias("donation_date")))
+def giving_cohort_retention(facts: DataFrame, segment: str | None = "gender") -> DataFrame:
+    """Monthly cohort retention of paying donors, per donor segment (``None`` for all donors)."""
+    segments = (segment,) if segment else ()
+    return donor_cohort_retention(facts.select(F.col("donor_id").alias("user_id"), *segments,
+                                               F.col("paid_at").alias("donation_date")), segments)
 
 
 def giving_average_check(facts: DataFrame, segment: str = "gender") -> DataFrame:
