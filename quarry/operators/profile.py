@@ -85,7 +85,9 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None, by: Seque
     method = choose_method(df, method)
     cols = as_list(cols) or numeric_columns(df)
     by = as_list(by)
-    structs = [F.struct(F.lit(i).alias("position"), F.lit(c).alias("column"), col(c).cast("double").alias("value"))
+    # NaN is missing, like NULL.
+    structs = [F.struct(F.lit(i).alias("position"), F.lit(c).alias("column"),
+                        F.nanvl(col(c).cast("double"), F.lit(None).cast("double")).alias("value"))
                for i, c in enumerate(cols)]
     long = df.select(*[col(b) for b in by], F.inline(F.array(*structs)))
     v = F.col("value")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.functions.labels import not_equal_or_missing
 from quarry.operators._util import scalar_row
+from quarry.operators.cleaning import nan_to_null
 from quarry.operators.columns import normalize_column_names, replace_values
 from quarry.operators.ordering import top_k
 from quarry.operators.reshape import crosstab, crosstab_percent
@@ -99,7 +100,7 @@ FROM c CROSS JOIN q
 
 def correlations(accidents: DataFrame) -> DataFrame:
     """Pairwise-complete Pearson correlations of the numeric accident columns."""
-    return correlation_matrix(accidents, list(NUMERIC_COLUMNS))
+    return correlation_matrix(nan_to_null(accidents, list(NUMERIC_COLUMNS)), list(NUMERIC_COLUMNS))
 
 
 ACCIDENT_CORRELATIONS_SQL = "\nUNION ALL\n".join(

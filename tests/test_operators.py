@@ -190,3 +190,11 @@ def test_small_helpers(spark):
     raw = spark.createDataFrame([(1, "day", 55.7, 37.6)], "`properties.id` int, `properties.light` string, "
                                                           "`point.lat` double, `point.long` double")
     assert clean_accident_columns(raw).columns == ["id", "light", "lat", "lon"]
+
+
+def test_nan_is_missing(spark):
+    df = spark.createDataFrame([(1.0, 1), (float("nan"), 2), (3.0, 3)], "x double, k int")
+    clean = cleaning.nan_to_null(df)
+    assert [r[0] for r in clean.collect()] == [1.0, None, 3.0]
+    desc = profile.describe_numeric(df, ["x"]).collect()[0]
+    assert desc["n"] == 2 and desc["mean"] == 2.0
