@@ -56,3 +56,16 @@ def test_results_survive_repartitioning(spark):
         a = rows_of_spark(build(dons, plans))
         b = rows_of_spark(build(dons.repartition(13), plans.repartition(3)))
         assert_same_rows(a, b)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from([1, 2, None]), st.sampled_from(["x", None])), max_size=50),
+       parts=st.integers(1, 5))
+def test_duplicate_rows_brute_force(spark, rows, parts):
+    from collections import Counter
+
+    from quarry.operators.cleaning import duplicate_rows
+    df = spark.createDataFrame(rows, "a int, b string").repartition(parts)
+    counts = Counter(rows)
+    expected = [r + (n,) for r, n in counts.items() if n > 1 for _ in range(n)]
+    assert_same_rows(rows_of_spark(duplicate_rows(df)), expected)
