@@ -48,19 +48,32 @@ def scalar_row(stats: DataFrame) -> Column:
     return stats.select(F.struct(*[col(c) for c in stats.columns]).alias("_row")).scalar()
 
 
+def with_row(df: DataFrame, stats: DataFrame, name: str = "_row") -> DataFrame:
+    """``df`` with the single row of ``stats`` added as one struct column ``name``.
+
+    The row is one scalar subquery, computed once; expressions read its
+    figures as ``F.col(name)[field]``.  Referring to the column instead of
+    repeating the subquery in every expression keeps a single copy of the
+    ``stats`` plan in the query, so analysis and planning time do not grow
+    with the number of figures used.
+    """
+    return df.select("*", scalar_row(stats).alias(name))
+
+
 def attach(df: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of ``stats`` (one row per group of ``by``) to ``df``.
 
-    With no grouping, ``stats`` holds one row and its columns are added as
-    scalar subqueries: Spark computes the row once and inlines the values,
-    with no join.  With grouping keys the two are joined on the keys,
-    NULL matching NULL; the small side is broadcast by adaptive execution
-    when its measured size allows.
+    With no grouping, ``stats`` holds one row and its columns are added
+    through one scalar subquery (:func:`with_row`): Spark computes the row
+    once and inlines the values, with no join.  With grouping keys the two
+    are joined on the keys, NULL matching NULL; the small side is broadcast
+    by adaptive execution when its measured size allows.
     """
     by = list(by)
     if not by:
-        row = scalar_row(stats)
-        return df.select("*", *[row[c].alias(c) for c in stats.columns])
+        tmp = "_attached_row"
+        return with_row(df, stats, tmp).select(*[col(c) for c in df.columns],
+                                               *[F.col(tmp)[c].alias(c) for c in stats.columns])
     s = stats.alias("_stats")
     d = df.alias("_detail")
     cond = F.lit(True)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
-from quarry.operators._util import as_list, attach, col, scalar_row
+from quarry.operators._util import as_list, attach, col, with_row
 from quarry.operators.aggregate import quantile_expr
 from quarry.operators.quantiles import choose_method, ranked_quantiles
 
@@ -151,19 +151,26 @@ def missing_patterns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     return counts.withColumn("share", F.try_divide(F.col("rows").cast("double"), total))
 
 
-def cleaning_audit(spark, steps: Sequence[tuple[str, Column, Column]]) -> DataFrame:
+def cleaning_audit(spark, steps: Sequence[tuple[str, Column, Column]],
+                   figures: dict[str, Column] | None = None) -> DataFrame:
     """Rows before, after and removed at each named step.
 
     ``steps`` are ``(name, rows_before, rows_after)`` with scalar row counts,
     for example ``frame.agg(F.count("*")).scalar()``.  Spark evaluates each
     count as a subquery over the whole frame and merges subqueries that scan
-    the same plan.  The result is ``step_no, step, rows_before, rows_after,
-    removed``.
+    the same plan.  A count used by two steps (the rows after one step are
+    the rows before the next) is best given once in ``figures``, a mapping
+    of names to scalar values, and referred to as ``F.col(name)``: each
+    figure is then planned once.  The result is ``step_no, step,
+    rows_before, rows_after, removed``.
     """
+    start = spark.range(1)
+    if figures:
+        start = start.select(*[value.alias(name) for name, value in figures.items()])
     rows = [F.struct(F.lit(i + 1).alias("step_no"), F.lit(name).alias("step"),
                      before.cast("bigint").alias("rows_before"), after.cast("bigint").alias("rows_after"))
             for i, (name, before, after) in enumerate(steps)]
-    return (spark.range(1).select(F.inline(F.array(*rows)))
+    return (start.select(F.inline(F.array(*rows)))
             .withColumn("removed", F.col("rows_before") - F.col("rows_after")))
 
 
@@ -177,14 +184,14 @@ def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
     """
     v = col(column)
     bounds = df.agg(F.min(v).cast("double").alias("lo"), F.max(v).cast("double").alias("hi"))
-    row = scalar_row(bounds)
-    lo, hi = row["lo"], row["hi"]
+    lo, hi = F.col("_b.lo"), F.col("_b.hi")
     width = (hi - lo) / F.lit(float(bins))
     idx = F.when(hi == lo, F.lit(0)).otherwise(
-        F.least(F.floor((v.cast("double") - lo) / width), F.lit(bins - 1))).cast("int")
-    counts = df.where(v.isNotNull()).groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+        F.least(F.floor((F.col("_v").cast("double") - lo) / width), F.lit(bins - 1))).cast("int")
+    values = with_row(df.where(v.isNotNull()).select(v.alias("_v")), bounds, "_b")
+    counts = values.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     spark = df.sparkSession
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    grid = with_row(spark.range(bins).select(F.col("id").cast("int").alias("bin")), bounds, "_b")
     grid = grid.select("bin", (lo + F.col("bin") * width).alias("bin_low"),
                        (lo + (F.col("bin") + 1) * width).alias("bin_high"))
     return (grid.join(counts, "bin", "left")

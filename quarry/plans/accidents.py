@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.functions.labels import not_equal_or_missing
-from quarry.operators._util import scalar_row
+from quarry.operators._util import with_row
 from quarry.operators.cleaning import nan_to_null
 from quarry.operators.columns import normalize_column_names, replace_values
 from quarry.operators.ordering import top_k
@@ -76,10 +76,10 @@ def size_profile(accidents: DataFrame, k: float = 1.5) -> DataFrame:
     """
     pc = F.col("participants_count")
     counts = accidents.where(pc.isNotNull()).groupBy(pc).agg(F.count(F.lit(1)).alias("n"))
-    figures = scalar_row(counts.agg(F.percentile(pc, [0.25, 0.75], F.col("n")).alias("q"), F.sum("n").alias("total")))
-    q1, q3, total = figures["q"][0], figures["q"][1], figures["total"]
+    figures = counts.agg(F.percentile(pc, [0.25, 0.75], F.col("n")).alias("q"), F.sum("n").alias("total"))
+    q1, q3, total = F.col("_f.q")[0], F.col("_f.q")[1], F.col("_f.total")
     iqr = q3 - q1
-    return counts.select(
+    return with_row(counts, figures, "_f").select(
         pc, "n", F.try_divide(F.col("n").cast("double"), total).alias("share"),
         (pc <= 0).alias("nonpositive"), (pc > 5).alias("above_five"),
         ((pc < q1 - F.lit(k) * iqr) | (pc > q3 + F.lit(k) * iqr)).alias("iqr_outlier"))

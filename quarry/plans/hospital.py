@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.functions.dates import parse_date
-from quarry.operators._util import attach, scalar_row
+from quarry.operators._util import attach, scalar_row, with_row
 from quarry.operators.aggregate import quantile_expr
 from quarry.operators.cleaning import duplicate_rows
 from quarry.operators.columns import apply_types, narrow_numeric_types
@@ -71,13 +71,12 @@ def clean_audit(raw: DataFrame, clean: DataFrame) -> DataFrame:
     counts = parsed.agg(F.count(F.lit(1)).alias("with_diagnoses"),
                         F.count_if(F.col("income_date").isNotNull() & F.col("outcome_date").isNotNull())
                         .alias("dated"))
-    raw_rows = raw.agg(F.count(F.lit(1))).scalar()
-    step = scalar_row(counts)
-    with_diag, dated = step["with_diagnoses"], step["dated"]
-    clean_rows = clean.agg(F.count(F.lit(1))).scalar()
-    return cleaning_audit(raw.sparkSession, [("drop_missing_diagnosis", raw_rows, with_diag),
+    figures = {"raw": raw.agg(F.count(F.lit(1))).scalar(), "step": scalar_row(counts),
+               "clean": clean.agg(F.count(F.lit(1))).scalar()}
+    with_diag, dated = F.col("step.with_diagnoses"), F.col("step.dated")
+    return cleaning_audit(raw.sparkSession, [("drop_missing_diagnosis", F.col("raw"), with_diag),
                                              ("quarantine_bad_dates", with_diag, dated),
-                                             ("drop_duplicates", dated, clean_rows)])
+                                             ("drop_duplicates", dated, F.col("clean"))], figures)
 
 
 def write_clean_stays(raw: DataFrame, out_dir: str) -> DataFrame:
@@ -119,12 +118,12 @@ def stay_summary(stays: DataFrame, k: float = 1.5) -> DataFrame:
                       F.min(v).alias("min"), quantile_expr(v, [0.25, 0.5, 0.75]).alias("_q"), F.max(v).alias("max"))
     stats = stats.select("n", "mean", "std", "min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                          F.col("_q")[2].alias("q3"), "max", (F.col("_q")[2] - F.col("_q")[0]).alias("iqr"))
-    fences = scalar_row(stats.select("q1", "q3", "iqr"))
-    q1, q3, iqr = fences["q1"], fences["q3"], fences["iqr"]
+    fenced = with_row(stays.select(v), stats.select("q1", "q3", "iqr"), "_f")
+    q1, q3, iqr = F.col("_f.q1"), F.col("_f.q3"), F.col("_f.iqr")
     low, high = q1 - F.lit(k) * iqr, q3 + F.lit(k) * iqr
     inside = (v >= low) & (v <= high)
-    tails = stays.agg(F.min(F.when(inside, v)).alias("whisker_low"), F.max(F.when(inside, v)).alias("whisker_high"),
-                      F.count_if(v.isNotNull() & ~inside).alias("outliers"))
+    tails = fenced.agg(F.min(F.when(inside, v)).alias("whisker_low"), F.max(F.when(inside, v)).alias("whisker_high"),
+                       F.count_if(v.isNotNull() & ~inside).alias("outliers"))
     return attach(stats, tails)
 
 
