@@ -198,3 +198,18 @@ def test_nan_is_missing(spark):
     assert [r[0] for r in clean.collect()] == [1.0, None, 3.0]
     desc = profile.describe_numeric(df, ["x"]).collect()[0]
     assert desc["n"] == 2 and desc["mean"] == 2.0
+
+
+def _subqueries_in_plan(df) -> int:
+    return df._jdf.queryExecution().analyzed().toString().count("scalar-subquery#")
+
+
+def test_one_row_figures_are_planned_once(spark, values):
+    # Many fences read from one row: the row's plan appears once, not once per figure.
+    wide = values.select(*[(F.col("v") * i).alias(f"v{i}") for i in range(1, 6)])
+    masked = outliers.mask_outliers(wide, [f"v{i}" for i in range(1, 6)], 1.5)
+    assert _subqueries_in_plan(masked) == 1
+    assert masked.count() == 5
+    hist = profile.histogram(values, "v", 4)
+    assert _subqueries_in_plan(hist) <= 2
+    assert [r["n"] for r in hist.collect()] == [3, 0, 0, 1]
