@@ -7,9 +7,16 @@ in the clean table are added.  Re-deliveries can arrive long after the
 original, so de-duplication is against the clean table itself rather than
 against watermark-bounded state.
 
-Every batch writes into its own ``batch_id`` partition with dynamic
+A re-delivery is an exact copy, so it carries the original's donation date.
+The clean table is therefore partitioned by donation ``month`` as well as by
+``batch_id``, and a batch compares its ids only with the months it holds:
+the partition filter prunes the scan to those folders, so the cost of a
+batch follows the months it touches, not the size of the whole table.  The
+month list of a batch is small (one value per calendar month present).
+
+Every batch writes into its own ``batch_id`` partitions with dynamic
 partition overwrite, and compares only against earlier batches: when Spark
-replays a batch after a failure, the replay replaces that batch's partition
+replays a batch after a failure, the replay replaces that batch's partitions
 instead of appending a second copy, so the tables are the same as after a
 clean run.
 """
@@ -19,27 +26,44 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.functions.dates import month_start
 from quarry.plans.donors import split_donation_feed
 
 FEED_SCHEMA = "id bigint, user_id bigint, donation_date date"
 
 
-def _existing_ids(spark: SparkSession, path: str, before_batch: int) -> DataFrame | None:
+def _month() -> Column:
+    return month_start("donation_date")
+
+
+def _batch_months(batch: DataFrame) -> list[Column]:
+    """The calendar months of the dated rows of one micro-batch (a superset of its clean months).
+
+    Months travel as ISO text written by Spark, which keeps years such as
+    201 that Python's date formatting cannot hand back to the JVM.
+    """
+    months = (batch.where(F.col("donation_date").isNotNull())
+              .select(F.date_format(_month(), "yyyy-MM-dd").alias("m")).distinct().collect())
+    return [F.to_date(F.lit(r["m"])) for r in months]
+
+
+def _existing_ids(spark: SparkSession, path: str, before_batch: int,
+                  months: list[Column]) -> DataFrame | None:
     try:
         table = spark.read.parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    return table.where(F.col("batch_id") < before_batch).select("id")
+    return table.where((F.col("batch_id") < before_batch) & F.col("month").isin(months)).select("id")
 
 
-def _write_batch(df: DataFrame, path: str) -> None:
+def _write_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(*partition_by).parquet(path))
 
 
 def start_donation_feed(spark: SparkSession, feed_dir: str, users: DataFrame, out_dir: str,
@@ -64,11 +88,12 @@ def start_donation_feed(spark: SparkSession, feed_dir: str, users: DataFrame, ou
 
     def process(batch: DataFrame, batch_id: int) -> None:
         clean, quarantine = split_donation_feed(batch, users, as_of)
-        seen = _existing_ids(batch.sparkSession, clean_path, batch_id)
+        seen = _existing_ids(batch.sparkSession, clean_path, batch_id, _batch_months(batch))
         if seen is not None:
             clean = clean.join(seen, "id", "left_anti")
-        _write_batch(clean.withColumn("batch_id", F.lit(batch_id)), clean_path)
-        _write_batch(quarantine.withColumn("batch_id", F.lit(batch_id)), quarantine_path)
+        _write_batch(clean.withColumns({"month": _month(), "batch_id": F.lit(batch_id)}), clean_path,
+                     ["month", "batch_id"])
+        _write_batch(quarantine.withColumn("batch_id", F.lit(batch_id)), quarantine_path, ["batch_id"])
 
     writer = feed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
