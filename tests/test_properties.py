@@ -60,8 +60,8 @@ def test_results_survive_repartitioning(spark):
 
 @SETTINGS
 @given(rows=st.lists(st.tuples(st.sampled_from([1, 2, None]), st.sampled_from(["x", None])), max_size=50),
-       parts=st.integers(1, 5))
-def test_duplicate_rows_brute_force(spark, rows, parts):
+       parts=st.integers(1, 5), chunk=st.integers(1, 4))
+def test_duplicate_rows_brute_force(spark, rows, parts, chunk):
     from collections import Counter
 
     from quarry.operators.cleaning import duplicate_rows
@@ -69,3 +69,5 @@ def test_duplicate_rows_brute_force(spark, rows, parts):
     counts = Counter(rows)
     expected = [r + (n,) for r, n in counts.items() if n > 1 for _ in range(n)]
     assert_same_rows(rows_of_spark(duplicate_rows(df)), expected)
+    # Small chunks cut each large group of copies into several tasks' worth.
+    assert_same_rows(rows_of_spark(duplicate_rows(df, chunk=chunk)), expected)
