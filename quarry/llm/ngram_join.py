@@ -1,18 +1,21 @@
 """Documents that share most of their word shingles: an exact Jaccard self-join.
 
 Two sets with a Jaccard similarity of 0.8 or more share a token within the
-first fifth of each, whatever the common order of tokens.  Tokens are ordered
-by frequency class, rare ones first, and indexed in two ways:
+first fifth of each, whatever the common order of tokens, and with prefixes
+longer by ``k`` tokens they share ``k + 1``.  Tokens are ordered by frequency
+class, rare ones first, and indexed in two ways:
 
-* a rare token of that prefix is a key by itself;
+* a rare token of the extended prefix is a key by itself, and similar sets
+  must meet under many of these, which rules out most sets that only have a
+  passage in common;
 * where the prefix reaches frequent tokens, single ones would bring unrelated
-  documents together.  The prefix is then extended until similar sets must
-  share ``g + 1`` frequent tokens in it.  With the tokens dealt by hash into
-  ``g`` groups, two of these fall into one group, so pairs within groups are
-  the keys.  As ``g`` grows with the set, a set has about as many keys as
-  tokens in its prefix.
+  documents together.  The prefix is extended until similar sets must share
+  ``g + 1`` frequent tokens in it.  With the tokens dealt by hash into ``g``
+  groups, two of these fall into one group, so pairs within groups are the
+  keys.  As ``g`` grows with the set, a set has about as many keys as tokens in
+  its prefix.
 
-Sets that meet under a key are verified on their full shingle sets.  First each
+Sets that meet often enough are verified on their full shingle sets.  First each
 set is held against one partner only; that links large groups of copies without
 comparing all their pairs.  Then all pairs that meet but are not yet in one
 component are verified, so no link between components is missed.
@@ -37,6 +40,8 @@ from quarry.sources.tables import read_table
 SHINGLE_WORDS = 5
 #: Similarity in hundredths.
 SIMILARITY = 80
+#: Prefixes are longer than necessary by one token in so many of the set.
+EXTENSION = 10
 #: Token frequencies are counted in this many hashed cells, in slices that are summed separately.
 CELL_BITS = 22
 SLICE_CELLS = 4096
@@ -58,7 +63,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, l
 
 
 def _digest(tokens: np.ndarray) -> int | None:
-    return int(mix(mix(tokens).sum(dtype=np.uint64) + np.uint64(len(tokens))).view(np.int64)) if len(tokens) else None
+    total = mix(tokens).sum(keepdims=True) + np.uint64(len(tokens))
+    return int(mix(total).view(np.int64)[0]) if len(tokens) else None
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,19 +112,25 @@ def frequency_classes(docs: DataFrame) -> np.ndarray:
     return np.ceil(np.log2(np.maximum(counts.ravel() / usual, 1))).astype(np.uint8)
 
 
-def index_keys(tokens: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Keys of a sorted shingle set, of which similar sets share at least one.
+def index_keys(tokens: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a sorted shingle set, and how many of them similar sets share.
 
-    Sets of under four shingles are only similar to equal ones and have none.
+    A similar set shares a key marked 0, or at least as many of the other keys
+    as these are marked with.  Sets of under four shingles are only similar to
+    equal ones and have no keys.
     """
     size = len(tokens)
     shared = -(-size * SIMILARITY // 100)  # at least so many with any similar set
     if shared == size == size * 100 // SIMILARITY:
-        return tokens[:0]
-    prefix = size - shared + 1
+        return tokens[:0], np.zeros(0, dtype=np.int32)
     own = classes[(tokens >> np.uint64(64 - classes.size.bit_length() + 1)).astype(np.int64)]
     rare = tokens[own == 0]
-    keys = [rare[:prefix]]
+    prefix = size - shared + 1
+    extended = prefix + size // EXTENSION
+    # The smallest similar set has ``shared`` tokens; frequent tokens of the prefix may be among those in common.
+    needed = max(1, 1 + shared // EXTENSION - max(0, extended - len(rare)))
+    single = rare[:extended]
+    keys = [single]
     if len(rare) < prefix:
         order = np.argsort(own, kind="stable")[len(rare):]
         # The groups depend on the larger set of a pair, which may have a quarter more tokens.
@@ -133,7 +145,8 @@ def index_keys(tokens: np.ndarray, classes: np.ndarray) -> np.ndarray:
                 if not len(together):
                     break
                 keys.append(mix(mix(frequent[together]) * np.uint64(3) + frequent[together + step] + np.uint64(level)))
-    return np.concatenate(keys)
+    keys = np.concatenate(keys)
+    return keys, np.where(np.arange(len(keys)) < len(single), needed, 0).astype(np.int32)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -160,19 +173,36 @@ def _sizes_fit(a, b):
     return (a * 100 >= b * SIMILARITY) & (b * 100 >= a * SIMILARITY)
 
 
+def _meet_enough(least_mark: str, most_mark: str):
+    """Whether the keys that two sets (or a set and any other) share suffice for a similar pair."""
+    return (F.min(least_mark) == 0) | (F.count("*") >= F.max(most_mark))
+
+
+def _met(keys: DataFrame) -> DataFrame:
+    """The keys under which different sets meet, each with the smallest of these sets."""
+    by_key = Window.partitionBy("key")
+    one = F.struct("size", "digest", "needed")
+    return keys.withColumns({"least": F.min(one).over(by_key), "most": F.max(one).over(by_key)}).where(
+        "least.digest != most.digest").select("key", "digest", "size", "needed", "least")
+
+
 def _open_pairs(met: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs that meet under a key, could be similar by size and are in different components."""
+    """Pairs that meet often enough, could be similar by size and are in different components."""
     placed = met.join(labels.withColumnRenamed("node", "digest"), "digest", "left").select(
-        "key", "digest", "size", F.coalesce("label", "digest").alias("label"))
+        "key", "digest", "size", "needed", F.coalesce("label", "digest").alias("label"))
     by_key = Window.partitionBy("key")
     placed = written(placed.withColumns({"low": F.min("label").over(by_key), "high": F.max("label").over(by_key)})
                      .where("low < high").drop("low", "high"), "open-keys")
     # Components are paired before their members, so that a large group is never paired with itself.
     label = placed.select("key", "label").distinct()
     meet = label.join(label.withColumnRenamed("label", "label_b"), "key").where("label < label_b")
-    other = placed.select("key", F.col("label").alias("label_b"), F.col("digest").alias("b"), F.col("size").alias("size_b"))
+    other = placed.select("key", F.col("label").alias("label_b"), F.col("digest").alias("b"),
+                          F.col("size").alias("size_b"), F.col("needed").alias("needed_b"))
     return (meet.join(placed, ["key", "label"]).join(other, ["key", "label_b"])
-            .where(_sizes_fit(F.col("size"), F.col("size_b"))).select(F.col("digest").alias("a"), "b").distinct())
+            .where(_sizes_fit(F.col("size"), F.col("size_b")))
+            .withColumn("most", F.greatest("needed", "needed_b"))
+            .groupBy(F.col("digest").alias("a"), "b").agg(_meet_enough("needed", "most").alias("enough"))
+            .where("enough").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -191,18 +221,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _sets(batches):
-            keys = [index_keys(s, classes.value) for s in sets]
-            sizes = [len(k) for k in keys]
+            found = [index_keys(s, classes.value) for s in sets]
+            sizes = [len(keys) for keys, _ in found]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)),
+                [pa.array(np.concatenate([*(keys for keys, _ in found), np.zeros(0, np.uint64)]).view(np.int64)),
                  pa.array(np.repeat(np.array([_digest(s) or 0 for s in sets], dtype=np.int64), sizes)),
-                 pa.array(np.repeat(np.array([len(s) for s in sets], dtype=np.int32), sizes))], ["key", "digest", "size"])
-
-    by_key = Window.partitionBy("key")
-    keys = known.select("text").mapInArrow(keyed, "key bigint, digest bigint, size int")
-    met = written(keys.withColumns({"least": F.min(F.struct("size", "digest")).over(by_key),
-                                    "most": F.max(F.struct("size", "digest")).over(by_key)})
-                  .where("least < most").select("key", "digest", "size", "least").distinct(), "met-keys")
+                 pa.array(np.repeat(np.array([len(s) for s in sets], dtype=np.int32), sizes)),
+                 pa.array(np.concatenate([*(needed for _, needed in found), np.zeros(0, np.int32)]))],
+                ["key", "digest", "size", "needed"])
+
+    keys = known.select("text").mapInArrow(keyed, "key bigint, digest bigint, size int, needed int")
+    met = written(_met(keys).drop("least").distinct(), "met-keys")
+    hopeful = met.groupBy("digest").agg(_meet_enough("needed", "needed").alias("enough")).where("enough")
+    met = written(_met(met.join(hopeful.select("digest"), "digest")), "met-often")
     classes_of_copies = profile.where("doc_id IS NOT NULL AND digest IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"))
 
@@ -217,7 +248,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         tokens, "digest bigint, tokens binary").dropDuplicates(["digest"]), "shingle-sets")
 
     partners = (met.where((F.col("digest") != F.col("least.digest")) & _sizes_fit(F.col("size"), F.col("least.size")))
-                .groupBy("digest", "least.digest").count().toDF("b", "a", "times")
+                .withColumn("most", F.greatest("needed", "least.needed"))
+                .groupBy(F.col("digest").alias("b"), F.col("least.digest").alias("a"))
+                .agg(_meet_enough("needed", "most").alias("enough"), F.count("*").alias("times")).where("enough")
                 .groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("a")))
     links = written(_similar(partners.select("a", "b"), sets), "first-links")
     more = _similar(_open_pairs(met, connected_components(links)), sets)

@@ -33,6 +33,8 @@ WINDOW = 20
 ROUNDS = 2
 #: Words on either side of a border that decide, over two rounds, whether it is one.
 REACH = 6
+#: Bytes of a passage's hash; passages are only compared under a common key of 32 bits.
+HASH_BYTES = 6
 _ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -77,20 +79,26 @@ def passage_keys(hashes: np.ndarray) -> np.ndarray:
 
 
 def _passage_rows(words: Words) -> tuple[np.ndarray, ...]:
-    """Where passages begin, all keys and passage hashes, and where among the passages a new row begins.
+    """First words, keys, passage hashes and row borders of all passages.
 
-    A row is a stretch of neighbouring, different passages with one key.
+    A row is a stretch of neighbouring, different passages with one key, or a
+    stretch of passages that repeat one of the few before them (as in ``a b a b``).
+    The last array tells which rows are such repeats.
     """
-    empty = np.zeros(0, dtype=np.int64)
     if len(words.hashes) < WINDOW:
-        return empty, empty, empty, empty
+        none = np.zeros(0, dtype=np.int64)
+        return none, none.view(np.uint64), none.view(np.uint64), np.zeros(1, dtype=np.int64), none.astype(bool)
     keys, full = passage_keys(words.hashes), shingles(words.hashes, WINDOW)
     at = np.flatnonzero(words.left()[:len(full)] >= WINDOW)
-    new = np.ones(len(at), dtype=bool)
-    new[1:] = (keys[at[1:]] != keys[at[:-1]]) | (at[1:] != at[:-1] + 1)
+    keys, full = keys[at], full[at]
+    document = words.left()[at] + at
+    again = np.zeros(len(at), dtype=bool)
     for back in range(1, WINDOW - 2 * REACH + 1):
-        new[back:] |= full[at[back:]] == full[at[:-back]]
-    return at, keys, full, np.flatnonzero(new)
+        again[back:] |= (full[back:] == full[:-back]) & (document[back:] == document[:-back])
+    new = np.ones(len(at), dtype=bool)
+    new[1:] = (again[1:] != again[:-1]) | (document[1:] != document[:-1]) | (~again[1:] & (keys[1:] != keys[:-1]))
+    begins = np.flatnonzero(new)
+    return at, keys, full, np.append(begins, len(at)), again[begins]
 
 
 def later_passages(docs: DataFrame) -> DataFrame:
@@ -105,31 +113,37 @@ def later_passages(docs: DataFrame) -> DataFrame:
         split = WordSplitter(WHITE_SPACE)
         for batch in slices(batches):
             words = split(batch.column("text"))
-            at, keys, full, begins = _passage_rows(words)
+            at, keys, full, borders, again = _passage_rows(words)
+            begins = borders[:-1]
             first = at[begins]
             owner = np.searchsorted(words.first, first, "right") - 1
-            borders = pa.array(np.append(begins, len(at)).astype(np.int32))
-            own = full[at]
+            # Repeats within a document need no meeting: they are spread by place, and have a length but no hashes.
+            key = np.where(again, mix(keys[begins] + first.astype(np.uint64)), keys[begins])
+            length = np.diff(borders)
+            hashes = full[np.repeat(~again, length)].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+            ends = np.append(0, np.cumsum(np.where(again, 0, length))) * HASH_BYTES
             yield pa.RecordBatch.from_arrays(
-                [pa.array((keys[first] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                [pa.array((key >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                  batch.column("doc_id").take(pa.array(owner)),
                  pa.array((first - words.first[owner]).astype(np.int32)),
-                 pa.ListArray.from_arrays(borders, pa.array(own.astype(np.uint32).view(np.int32))),
-                 pa.ListArray.from_arrays(borders, pa.array((own >> np.uint64(48)).astype(np.uint16).view(np.int16)))],
-                ["key", "doc_id", "start", "low", "high"])
+                 pa.array(np.where(again, length, 0).astype(np.int32)),
+                 pa.Array.from_buffers(pa.binary(), len(first), [
+                     None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(hashes.tobytes())])],
+                ["key", "doc_id", "start", "repeats", "hashes"])
 
     keyed = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        rows, "key int, doc_id bigint, start int, low array<int>, high array<smallint>")
+        rows, "key int, doc_id bigint, start int, repeats int, hashes binary")
     # Both windows need rows of one key together, so the rows are shuffled once.
     met = Window.partitionBy("key")
     shared = (keyed.withColumn("place", F.struct("doc_id", "start"))
               .withColumns({"least": F.min("place").over(met), "most": F.max("place").over(met)})
-              .where(F.col("least") < F.col("most")))
-    passages = shared.select("key", "doc_id", "start", F.posexplode(F.arrays_zip("low", "high"))).select(
-        "key", F.col("col.low").alias("low"), F.col("col.high").alias("high"),
+              .where("least < most OR repeats > 0"))
+    count = F.when(F.col("repeats") > 0, F.col("repeats")).otherwise(F.expr(f"length(hashes) div {HASH_BYTES}").cast("int"))
+    passages = shared.select("*", F.explode(F.sequence(F.lit(0), count - 1)).alias("pos")).select(
+        "key", "repeats", F.substring("hashes", F.col("pos") * HASH_BYTES + 1, F.lit(HASH_BYTES)).alias("hash"),
         F.struct("doc_id", (F.col("start") + F.col("pos")).alias("start")).alias("place"))
-    same = Window.partitionBy("key", "low", "high")
-    later = passages.withColumn("least", F.min("place").over(same)).where(F.col("least") < F.col("place"))
+    same = Window.partitionBy("key", "hash")
+    later = passages.withColumn("least", F.min("place").over(same)).where("least < place OR repeats > 0")
     bits = later.select("place.*").groupBy("doc_id", F.expr("start div 64").cast("int").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, start % 64)")).alias("bits"))
     return bits.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("marked"))
@@ -172,7 +186,8 @@ def drop_repeated_passages(docs: DataFrame, digest: bool = False) -> DataFrame:
                  pa.array(columns[2], pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
     marks = written(later_passages(docs), "later-passages")
-    return docs.select(F.col("doc_id").cast("long"), "text").join(marks, "doc_id", "left").mapInArrow(
+    # The marks grow with the corpus, so they are merged at every size, never broadcast.
+    return docs.select(F.col("doc_id").cast("long"), "text").join(marks.hint("merge"), "doc_id", "left").mapInArrow(
         cut, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
 
 

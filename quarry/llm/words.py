@@ -89,6 +89,11 @@ class WordSplitter:
         self.powers = _powers(_BASE, BLOCK_BYTES)
         self.inverse = _powers(_INVERSE, BLOCK_BYTES)
 
+    def beginnings(self, words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which words have more than ``size`` bytes, and the hashes of their first ``size`` bytes."""
+        longer = np.flatnonzero(words.ends - words.starts > size)
+        return longer, self._hashes(words.data, words.starts[longer], words.starts[longer] + size)
+
     def __call__(self, texts: pa.Array) -> Words:
         """Words of every text of a string array; null counts as empty."""
         data, offsets = text_bytes(texts)
@@ -102,13 +107,16 @@ class WordSplitter:
         borders = offsets[offsets > 0] - 1
         stops[borders] |= inside[borders]
         ends = np.flatnonzero(stops) + 1
+        return Words(self._hashes(data, starts, ends), np.searchsorted(starts, offsets), starts, ends, data)
+
+    def _hashes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         hashes = np.empty(len(starts), dtype=np.uint64)
         at = 0
         while at < len(starts):
             upto = max(int(np.searchsorted(ends, starts[at] + BLOCK_BYTES, "right")), at + 1)
             hashes[at:upto] = self._hash(data, starts[at:upto], ends[at:upto])
             at = upto
-        return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data)
+        return hashes
 
     def _hash(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         low, high = int(starts[0]), int(ends[-1])

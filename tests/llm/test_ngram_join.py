@@ -70,7 +70,10 @@ def test_similar_sets_share_a_key_in_every_class():
                 a, b = np.sort(union[left:]), np.sort(union[:size - (apart - left)])
                 if len(a) == len(b) == size:
                     continue
-                assert np.isin(index_keys(a, classes), index_keys(b, classes)).any(), (size, apart, left)
+                (keys_a, need_a), (keys_b, need_b) = index_keys(a, classes), index_keys(b, classes)
+                common, at, other = np.intersect1d(keys_a, keys_b, return_indices=True)
+                most = np.maximum(need_a[at], need_b[other])
+                assert len(common) and ((most == 0).any() or len(common) >= most.max()), (size, apart, left)
 
 
 def test_components_of_chains_and_stars(spark):
