@@ -25,6 +25,7 @@ A set is known by a 64-bit digest, so exact copies are one set from the start.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +43,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 #: Prefixes are longer than necessary by one token in so many of the set.
 EXTENSION = 10
+#: Sets on either side of the pairs that one call verifies.
+SQUARE_SETS = 1000
 #: Token frequencies are counted in this many hashed cells, in slices that are summed separately.
 CELL_BITS = 22
 SLICE_CELLS = 4096
@@ -149,23 +152,39 @@ def index_keys(tokens: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.
     return keys, np.where(np.arange(len(keys)) < len(single), needed, 0).astype(np.int32)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets are similar."""
+def _similar(pairs: DataFrame, sets: DataFrame, homes: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose full shingle sets are similar.
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                left = np.frombuffer(left.as_buffer(), dtype=np.uint64)
-                right = np.frombuffer(right.as_buffer(), dtype=np.uint64)
-                at = np.minimum(np.searchsorted(left, right), len(left) - 1)
-                both = int(np.count_nonzero(left[at] == right))
-                keep.append(100 * both >= SIMILARITY * (len(left) + len(right) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    Pairs are verified in groups by the home of ``a``, a set that many similar
+    ones share, so a set travels once to a group and not once to each partner.
+    Large groups are split into squares of at most ``SQUARE_SETS`` by
+    ``SQUARE_SETS`` sets or so.
+    """
 
-    left = sets.select(F.col("digest").alias("a"), F.col("tokens").alias("left"))
-    right = sets.select(F.col("digest").alias("b"), F.col("tokens").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
+    def verify(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+        tokens = {digest: np.frombuffer(own.as_buffer(), dtype=np.uint64)
+                  for digest, own in zip(sets.column("digest").to_pylist(), sets.column("tokens"))}
+        keep = []
+        for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist()):
+            left, right = tokens.get(a), tokens.get(b)
+            if left is None or right is None:
+                keep.append(False)
+                continue
+            at = np.minimum(np.searchsorted(left, right), len(left) - 1)
+            both = int(np.count_nonzero(left[at] == right))
+            keep.append(100 * both >= SIMILARITY * (len(left) + len(right) - both))
+        return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    placed = pairs.join(homes.withColumnRenamed("digest", "a"), "a", "left").select(
+        "a", "b", F.coalesce("home", "a").alias("home"))
+    sizes = placed.groupBy("home").agg(F.ceil(F.greatest(F.approx_count_distinct("a"), F.approx_count_distinct("b"))
+                                              / SQUARE_SETS).alias("parts"))
+    placed = written(placed.join(sizes, "home").select(
+        "a", "b", F.xxhash64("home", F.pmod(F.xxhash64("a"), "parts"), F.pmod(F.xxhash64("b"), "parts")).alias("square")),
+        "pairs")
+    members = placed.select(F.col("square").alias("group"), F.col("a").alias("digest")).union(
+        placed.select("square", "b")).distinct()
+    return placed.groupBy("square").cogroup(members.join(sets, "digest").groupBy("group")).applyInArrow(
         verify, "a bigint, b bigint")
 
 
@@ -178,18 +197,25 @@ def _meet_enough(least_mark: str, most_mark: str):
     return (F.min(least_mark) == 0) | (F.count("*") >= F.max(most_mark))
 
 
+def _in_size_bands(keys: DataFrame) -> DataFrame:
+    """Each key once for the size band of its set and once for the next, so that only sets of similar size meet."""
+    band = F.floor(F.log("size") / math.log(100 / SIMILARITY + 1e-4))
+    return keys.withColumn("own_band", band).withColumn("band", F.explode(F.array(band, band + 1))).withColumn(
+        "key", F.xxhash64("key", "band"))
+
+
 def _met(keys: DataFrame) -> DataFrame:
     """The keys under which different sets meet, each with the smallest of these sets."""
     by_key = Window.partitionBy("key")
     one = F.struct("size", "digest", "needed")
     return keys.withColumns({"least": F.min(one).over(by_key), "most": F.max(one).over(by_key)}).where(
-        "least.digest != most.digest").select("key", "digest", "size", "needed", "least")
+        "least.digest != most.digest").drop("most")
 
 
 def _open_pairs(met: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs that meet often enough, could be similar by size and are in different components."""
     placed = met.join(labels.withColumnRenamed("node", "digest"), "digest", "left").select(
-        "key", "digest", "size", "needed", F.coalesce("label", "digest").alias("label"))
+        "key", "digest", "size", "needed", "band", "own_band", F.coalesce("label", "digest").alias("label"))
     by_key = Window.partitionBy("key")
     placed = written(placed.withColumns({"low": F.min("label").over(by_key), "high": F.max("label").over(by_key)})
                      .where("low < high").drop("low", "high"), "open-keys")
@@ -197,9 +223,10 @@ def _open_pairs(met: DataFrame, labels: DataFrame) -> DataFrame:
     label = placed.select("key", "label").distinct()
     meet = label.join(label.withColumnRenamed("label", "label_b"), "key").where("label < label_b")
     other = placed.select("key", F.col("label").alias("label_b"), F.col("digest").alias("b"),
-                          F.col("size").alias("size_b"), F.col("needed").alias("needed_b"))
+                          F.col("size").alias("size_b"), F.col("needed").alias("needed_b"),
+                          F.col("own_band").alias("own_band_b"))
     return (meet.join(placed, ["key", "label"]).join(other, ["key", "label_b"])
-            .where(_sizes_fit(F.col("size"), F.col("size_b")))
+            .where(_sizes_fit(F.col("size"), F.col("size_b")) & (F.col("band") == F.greatest("own_band", "own_band_b")))
             .withColumn("most", F.greatest("needed", "needed_b"))
             .groupBy(F.col("digest").alias("a"), "b").agg(_meet_enough("needed", "most").alias("enough"))
             .where("enough").select("a", "b"))
@@ -231,9 +258,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 ["key", "digest", "size", "needed"])
 
     keys = known.select("text").mapInArrow(keyed, "key bigint, digest bigint, size int, needed int")
-    met = written(_met(keys).drop("least").distinct(), "met-keys")
-    hopeful = met.groupBy("digest").agg(_meet_enough("needed", "needed").alias("enough")).where("enough")
-    met = written(_met(met.join(hopeful.select("digest"), "digest")), "met-often")
+    met = written(_met(keys).select("key", "digest", "size", "needed", F.col("key").alias("token")).distinct(), "met-keys")
+    # Sets that meet no other one of their size often enough are out; without them, others are too.
+    for _ in range(2):
+        banded = _met(_in_size_bands(met)).select("digest", "needed", "token").distinct()
+        hopeful = banded.groupBy("digest").agg(_meet_enough("needed", "needed").alias("enough")).where("enough")
+        met = written(met.join(hopeful.select("digest"), "digest"), "hopeful-keys")
+    met = written(_met(_in_size_bands(met)), "met-often")
     classes_of_copies = profile.where("doc_id IS NOT NULL AND digest IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"))
 
@@ -247,13 +278,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = written(known.join(chosen, "doc_id", "left_semi").select("text").mapInArrow(
         tokens, "digest bigint, tokens binary").dropDuplicates(["digest"]), "shingle-sets")
 
+    # A pair may meet in two bands; the surplus only lets it through to be verified.
     partners = (met.where((F.col("digest") != F.col("least.digest")) & _sizes_fit(F.col("size"), F.col("least.size")))
                 .withColumn("most", F.greatest("needed", "least.needed"))
                 .groupBy(F.col("digest").alias("b"), F.col("least.digest").alias("a"))
                 .agg(_meet_enough("needed", "most").alias("enough"), F.count("*").alias("times")).where("enough")
                 .groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("a")))
-    links = written(_similar(partners.select("a", "b"), sets), "first-links")
-    more = _similar(_open_pairs(met, connected_components(links)), sets)
+    partners = written(partners, "partners")
+    homes = partners.select(F.col("b").alias("digest"), F.col("a").alias("home"))
+    links = written(_similar(partners.select("a", "b"), sets, homes.where("false")), "first-links")
+    more = _similar(_open_pairs(met, connected_components(links)), sets, homes)
     labels = connected_components(links.union(more))
 
     label = F.coalesce("label", "digest")
