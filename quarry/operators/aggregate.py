@@ -118,9 +118,9 @@ def flag_rate(df: DataFrame, flag: Column | str, by: Sequence[str] = (), scale:
 
 def column_totals(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
                   name: str = "column", total: str = "total") -> DataFrame:
-    """Sum many columns in one pass, as ``(column, total)`` rows per group."""
+    """Sum many columns in one pass, as ``(column, total)`` rows per group; without any value the total is 0."""
     by = as_list(by)
-    wide = df.groupBy(*[col(b) for b in by]).agg(*[F.sum(col(c)).alias(c) for c in cols])
+    wide = df.groupBy(*[col(b) for b in by]).agg(*[F.coalesce(F.sum(col(c)), F.lit(0)).alias(c) for c in cols])
     return long_form(wide, cols, name=name, value=total)
 
 

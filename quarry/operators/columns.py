@@ -133,7 +133,3 @@ def replace_values(df: DataFrame, column: str, mapping: Mapping[str, str]) -> Da
     for old, new in mapping.items():
         expr = F.when(c == F.lit(old), F.lit(new)).otherwise(expr)
     return df.withColumn(column, expr)
-
-
-def is_numeric(dt) -> bool:
-    return isinstance(dt, (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType))

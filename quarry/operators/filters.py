@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from quarry.functions.text import contains_any
 from quarry.operators._util import as_list, col
@@ -16,7 +18,13 @@ def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
 
 
 def filter_between(df: DataFrame, column: str, low, high) -> DataFrame:
-    """Inclusive range filter; it reaches the Parquet scan as pushed filters."""
+    """Inclusive range filter; it reaches the Parquet scan as pushed filters.
+
+    On a timestamp column a ``high`` that is a date includes that whole day.
+    """
+    kind = df.select(col(column)).schema[0].dataType
+    if isinstance(kind, (TimestampType, TimestampNTZType)) and isinstance(high, date) and not isinstance(high, datetime):
+        return df.where((col(column) >= F.lit(low)) & (col(column) < F.lit(high + timedelta(days=1))))
     return df.where(col(column).between(F.lit(low), F.lit(high)))
 
 

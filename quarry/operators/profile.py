@@ -186,8 +186,11 @@ def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
     bounds = df.agg(F.min(v).cast("double").alias("lo"), F.max(v).cast("double").alias("hi"))
     lo, hi = F.col("_b.lo"), F.col("_b.hi")
     width = (hi - lo) / F.lit(float(bins))
-    idx = F.when(hi == lo, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("_v").cast("double") - lo) / width), F.lit(bins - 1))).cast("int")
+    value = F.col("_v").cast("double")
+    guess = F.floor((value - lo) / width)
+    # The quotient is rounded, so a value on an edge is held against the edges themselves.
+    guess = (guess + F.when(value >= lo + (guess + 1) * width, 1).when(value < lo + guess * width, -1).otherwise(0))
+    idx = F.when(hi == lo, F.lit(0)).otherwise(F.least(guess, F.lit(bins - 1))).cast("int")
     values = with_row(df.where(v.isNotNull()).select(v.alias("_v")), bounds, "_b")
     counts = values.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     spark = df.sparkSession

@@ -79,8 +79,3 @@ def top_shares_by_cohort(df: DataFrame, cohort: str, cols: Sequence[str], n: int
     return ranked.select(col(cohort), F.col(attribute), F.col("rank").cast("int"), F.col(value), F.col("n"),
                          F.try_divide(F.col("n").cast("double"), F.col("_all")).alias("share"),
                          F.try_divide(F.col("n").cast("double"), top_total).alias("share_of_top"))
-
-
-def row_number_within(keys: Sequence[str], order: Sequence[Column]) -> Column:
-    """``row_number()`` over a partition of ``keys`` ordered by ``order``."""
-    return F.row_number().over(Window.partitionBy(*[col(k) for k in keys]).orderBy(*order))

@@ -1,4 +1,4 @@
-"""Session helpers: a sensible default session and lineage cutting.
+"""Session helpers: a sensible default session and the shared folder.
 
 Library code never creates folders on a machine-local disk of its own
 choosing: checkpoints and written tables go under the shared folder named by
@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -42,49 +42,23 @@ def build_session(master: str = "local[*]", app_name: str = "quarry",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder of the cluster.
-
-    Reads ``spark.checkpoint.dir``; sets it from ``fallback`` only when the
-    session has none (as in tests).  Raises when neither is available, since
-    a machine-local temporary folder would not survive executor loss.
-    """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    chosen = configured or fallback
-    if not chosen:
-        raise RuntimeError("spark.checkpoint.dir is not set and no fallback folder was given")
-    spark.sparkContext.setCheckpointDir(chosen)
-    return spark.sparkContext.getCheckpointDir() or chosen
-
-
 def shared_dir(spark: SparkSession, *parts: str, fallback: str | None = None) -> str:
     """A stable folder for written tables under the cluster's shared storage.
 
-    Uses ``spark.checkpoint.dir``; when the session has none, the session's
-    warehouse folder (``spark.sql.warehouse.dir``, where managed tables live)
-    or else ``fallback``.
+    Uses ``spark.checkpoint.dir``, or the folder given to ``setCheckpointDir``.
+    Without either, ``fallback`` or the warehouse folder; the latter only on a
+    local master or if it is a URI, as a plain path is a disk of one machine.
     """
-    base = (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir", None)
-            or fallback)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or fallback
     if not base:
-        raise RuntimeError("no shared folder: set spark.checkpoint.dir or spark.sql.warehouse.dir")
+        base = spark.conf.get("spark.sql.warehouse.dir", None)
+        on_disk = not base or base.startswith("file:") or "://" not in base
+        if not base or on_disk and not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("no shared folder: set spark.checkpoint.dir")
     return os.path.join(base, "quarry-tables", *parts)
 
 
 def input_tag(*paths: str) -> str:
     """Short stable tag for a set of input paths, so reruns overwrite in place."""
-    digest = hashlib.sha1("\n".join(os.path.abspath(p) for p in paths).encode()).hexdigest()
+    digest = hashlib.sha1("\n".join(p if "://" in p else os.path.abspath(p) for p in paths).encode()).hexdigest()
     return digest[:12]
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
-
-    A reliable checkpoint survives the loss of the executors that computed it,
-    unlike a local checkpoint or a cache.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

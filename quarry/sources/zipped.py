@@ -84,5 +84,5 @@ def read_zipped_csv(spark: SparkSession, path: str, sep: str = ",", columns: lis
                             chunk.columns = expected
                             yield chunk.astype(object).where(chunk.notna(), None)
 
-    # One archive per task keeps memory bounded by the chunk size, not the file.
-    return (listing.repartition(F.col("path")).mapInPandas(parse, schema))
+    # The scan already deals archives to tasks by their size; a shuffle of short paths would merge them into one.
+    return listing.mapInPandas(parse, schema)

@@ -213,3 +213,42 @@ def test_one_row_figures_are_planned_once(spark, values):
     hist = profile.histogram(values, "v", 4)
     assert _subqueries_in_plan(hist) <= 2
     assert [r["n"] for r in hist.collect()] == [3, 0, 0, 1]
+
+
+def test_histogram_value_on_an_edge_is_in_the_bin_that_starts_there(spark):
+    from quarry.operators.profile import histogram
+    rows = histogram(spark.createDataFrame([(0,), (23,), (46,)], "v int"), "v").where("n > 0").collect()
+    assert [(r.bin, r.n) for r in rows] == [(0, 1), (15, 1), (29, 1)]
+
+
+def test_between_dates_includes_the_last_day_of_timestamps(spark):
+    import datetime as dt
+
+    from quarry.operators.filters import filter_between
+    df = spark.sql("SELECT explode(array(timestamp'2024-01-01', timestamp'2024-01-02 23:59:59', timestamp'2024-01-03')) AS t")
+    assert filter_between(df, "t", dt.date(2024, 1, 1), dt.date(2024, 1, 2)).count() == 2
+
+
+def test_column_totals_of_missing_values_are_zero(spark):
+    from quarry.operators.aggregate import column_totals
+    df = spark.sql("SELECT CAST(NULL AS BIGINT) AS a, 2L AS b")
+    assert {tuple(r) for r in column_totals(df, ["a", "b"]).collect()} == {("a", 0), ("b", 2)}
+
+
+def test_money_sums_beyond_the_range_of_a_bigint(spark):
+    from quarry.plans.funding import duration_groups, growing_markets
+    big = 9_000_000_000_000_000_000
+    df = spark.sql(f"""SELECT {big}L AS funding_total_usd, 1L AS funding_rounds, 'm' AS market,
+        date'2014-05-01' AS mid_funding_at, date'2014-01-01' AS first_funding_at, date'2014-01-01' AS last_funding_at
+        FROM range(2)""")
+    assert duration_groups(df).first().money == 1.8e19
+    older = df.selectExpr("1L AS funding_total_usd", "funding_rounds", "market", "date'2013-05-01' AS mid_funding_at",
+                          "first_funding_at", "last_funding_at")
+    assert max(r.total for r in growing_markets(df.union(older)).collect()) == 1.8e19
+
+
+def test_uris_are_tagged_as_given(monkeypatch, tmp_path):
+    from quarry.session import input_tag
+    before = input_tag("hdfs://cluster/data")
+    monkeypatch.chdir(tmp_path)
+    assert input_tag("hdfs://cluster/data") == before
