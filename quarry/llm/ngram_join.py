@@ -17,8 +17,10 @@ class, rare ones first, and indexed in two ways:
 
 Sets that meet often enough are verified on their full shingle sets.  First each
 set is held against one partner only; that links large groups of copies without
-comparing all their pairs.  Then all pairs that meet but are not yet in one
-component are verified, so no link between components is missed.
+comparing all their pairs.  Sets with a common partner form a family.  Then
+families that meet are compared in blocks, by one matrix product for each two
+blocks, so no link between components is missed and no row is made for a pair
+that meets under many keys or turns out too different.
 
 A set is known by a 64-bit digest, so exact copies are one set from the start.
 """
@@ -43,8 +45,11 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 #: Prefixes are longer than necessary by one token in so many of the set.
 EXTENSION = 10
-#: Sets on either side of the pairs that one call verifies.
-SQUARE_SETS = 1000
+#: Sets, and shingles in them, on either side of one comparison.
+BLOCK_SETS = 1000
+BLOCK_SHINGLES = 2_000_000
+#: Shingles that one matrix product covers.
+PRODUCT_SHINGLES = 4096
 #: Token frequencies are counted in this many hashed cells, in slices that are summed separately.
 CELL_BITS = 22
 SLICE_CELLS = 4096
@@ -152,13 +157,10 @@ def index_keys(tokens: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.
     return keys, np.where(np.arange(len(keys)) < len(single), needed, 0).astype(np.int32)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, homes: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets are similar.
+def _verified(partners: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows ``a, b`` of ``partners`` whose full shingle sets are similar.
 
-    Pairs are verified in groups by the home of ``a``, a set that many similar
-    ones share, so a set travels once to a group and not once to each partner.
-    Large groups are split into squares of at most ``SQUARE_SETS`` by
-    ``SQUARE_SETS`` sets or so.
+    A set ``a`` travels once to each block of the sets ``b`` held against it.
     """
 
     def verify(pairs: pa.Table, sets: pa.Table) -> pa.Table:
@@ -166,30 +168,87 @@ def _similar(pairs: DataFrame, sets: DataFrame, homes: DataFrame) -> DataFrame:
                   for digest, own in zip(sets.column("digest").to_pylist(), sets.column("tokens"))}
         keep = []
         for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist()):
-            left, right = tokens.get(a), tokens.get(b)
-            if left is None or right is None:
-                keep.append(False)
-                continue
+            left, right = tokens[a], tokens[b]
             at = np.minimum(np.searchsorted(left, right), len(left) - 1)
             both = int(np.count_nonzero(left[at] == right))
             keep.append(100 * both >= SIMILARITY * (len(left) + len(right) - both))
         return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    placed = pairs.join(homes.withColumnRenamed("digest", "a"), "a", "left").select(
-        "a", "b", F.coalesce("home", "a").alias("home"))
-    sizes = placed.groupBy("home").agg(F.ceil(F.greatest(F.approx_count_distinct("a"), F.approx_count_distinct("b"))
-                                              / SQUARE_SETS).alias("parts"))
-    placed = written(placed.join(sizes, "home").select(
-        "a", "b", F.xxhash64("home", F.pmod(F.xxhash64("a"), "parts"), F.pmod(F.xxhash64("b"), "parts")).alias("square")),
-        "pairs")
-    members = placed.select(F.col("square").alias("group"), F.col("a").alias("digest")).union(
-        placed.select("square", "b")).distinct()
-    return placed.groupBy("square").cogroup(members.join(sets, "digest").groupBy("group")).applyInArrow(
+    blocks = partners.groupBy("a").agg(_blocks(F.count("*"), F.sum("size")).alias("blocks"))
+    placed = partners.join(blocks, "a").select("a", "b", F.pmod(F.xxhash64("b"), "blocks").alias("block"))
+    group = F.col("a").alias("of"), F.col("block").alias("part")
+    members = placed.select(*group, F.col("b").alias("digest")).union(placed.select(*group, "a").distinct())
+    return placed.groupBy("a", "block").cogroup(members.join(sets, "digest").groupBy("of", "part")).applyInArrow(
         verify, "a bigint, b bigint")
 
 
-def _sizes_fit(a, b):
-    return (a * 100 >= b * SIMILARITY) & (b * 100 >= a * SIMILARITY)
+def _blocks(sets, shingles):
+    return F.ceil(F.greatest(sets / BLOCK_SETS, shingles / BLOCK_SHINGLES))
+
+
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of every set of ``left`` with every set of ``right``."""
+    counts = np.zeros((len(left), len(right)), dtype=np.float32)
+    known = np.intersect1d(np.concatenate(left), np.concatenate(right))
+
+    def cells(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Shingles known to both sides, as sorted positions in ``known``, and the sets that hold them."""
+        tokens = np.concatenate(sets)
+        at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+        found = np.flatnonzero(known[at] == tokens)
+        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[found]
+        order = np.argsort(at[found], kind="stable")
+        return at[found][order], owner[order]
+
+    if not len(known):
+        return counts
+    sides = cells(left), cells(right)
+    for begin in range(0, len(known), PRODUCT_SHINGLES):
+        held = []
+        for (at, owner), sets in zip(sides, (left, right)):
+            low, high = np.searchsorted(at, [begin, begin + PRODUCT_SHINGLES])
+            matrix = np.zeros((len(sets), min(PRODUCT_SHINGLES, len(known) - begin)), dtype=np.float32)
+            matrix[owner[low:high], at[low:high] - begin] = 1
+            held.append(matrix)
+        counts += held[0] @ held[1].T
+    return counts
+
+
+def spanning_links(similar: np.ndarray) -> list[tuple[int, int]]:
+    """Cells of a matrix of links, as few as connect all that its links connect."""
+    group = np.arange(similar.shape[1])
+    links = []
+    for row in np.flatnonzero(similar.any(axis=1)):
+        linked = np.flatnonzero(similar[row])
+        groups, first = np.unique(group[linked], return_index=True)
+        links += [(int(row), int(column)) for column in linked[first]]
+        if len(groups) > 1:
+            group[np.isin(group, groups)] = groups[0]
+    return links
+
+
+def _compare_blocks(table: pa.Table) -> pa.Table:
+    """Links between the sets of two blocks, or within one, that are not yet in one component."""
+    digest, label = (table.column(c).to_numpy() for c in ("digest", "label"))
+    tokens = [np.frombuffer(own.as_buffer(), dtype=np.uint64) for own in table.column("tokens")]
+    second = table.column("second").to_numpy()
+    if second.all():  # the other block got no set
+        return pa.table({"a": digest[:0], "b": digest[:0]})
+    left = np.flatnonzero(~second)
+    right = np.flatnonzero(second) if second.any() else left
+    both = common_counts([tokens[i] for i in left], [tokens[i] for i in right]).astype(np.int64)
+    size = np.array([len(t) for t in tokens])
+    union = size[left][:, None] + size[right][None, :] - both
+    links = spanning_links((100 * both >= SIMILARITY * union) & (label[left][:, None] != label[right][None, :]))
+    rows, columns = np.array(links, dtype=np.int64).reshape(-1, 2).T
+    return pa.table({"a": digest[left[rows]], "b": digest[right[columns]]})
+
+
+def _shared(rows: DataFrame, what: str) -> DataFrame:
+    """The rows under keys that have more than one ``what``."""
+    by_key = Window.partitionBy("key")
+    return rows.withColumns({"low": F.min(what).over(by_key), "high": F.max(what).over(by_key)}).where(
+        "low != high").drop("low", "high")
 
 
 def _meet_enough(least_mark: str, most_mark: str):
@@ -197,39 +256,68 @@ def _meet_enough(least_mark: str, most_mark: str):
     return (F.min(least_mark) == 0) | (F.count("*") >= F.max(most_mark))
 
 
-def _in_size_bands(keys: DataFrame) -> DataFrame:
-    """Each key once for the size band of its set and once for the next, so that only sets of similar size meet."""
-    band = F.floor(F.log("size") / math.log(100 / SIMILARITY + 1e-4))
-    return keys.withColumn("own_band", band).withColumn("band", F.explode(F.array(band, band + 1))).withColumn(
-        "key", F.xxhash64("key", "band"))
-
-
-def _met(keys: DataFrame) -> DataFrame:
-    """The keys under which different sets meet, each with the smallest of these sets."""
-    by_key = Window.partitionBy("key")
-    one = F.struct("size", "digest", "needed")
-    return keys.withColumns({"least": F.min(one).over(by_key), "most": F.max(one).over(by_key)}).where(
-        "least.digest != most.digest").drop("most")
-
+def _partners(met: DataFrame) -> DataFrame:
+    """For each set ``b`` the smaller set ``a`` that it meets most often, among the smallest under each key.
 
-def _open_pairs(met: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs that meet often enough, could be similar by size and are in different components."""
-    placed = met.join(labels.withColumnRenamed("node", "digest"), "digest", "left").select(
-        "key", "digest", "size", "needed", "band", "own_band", F.coalesce("label", "digest").alias("label"))
-    by_key = Window.partitionBy("key")
-    placed = written(placed.withColumns({"low": F.min("label").over(by_key), "high": F.max("label").over(by_key)})
-                     .where("low < high").drop("low", "high"), "open-keys")
-    # Components are paired before their members, so that a large group is never paired with itself.
-    label = placed.select("key", "label").distinct()
-    meet = label.join(label.withColumnRenamed("label", "label_b"), "key").where("label < label_b")
-    other = placed.select("key", F.col("label").alias("label_b"), F.col("digest").alias("b"),
-                          F.col("size").alias("size_b"), F.col("needed").alias("needed_b"),
-                          F.col("own_band").alias("own_band_b"))
-    return (meet.join(placed, ["key", "label"]).join(other, ["key", "label_b"])
-            .where(_sizes_fit(F.col("size"), F.col("size_b")) & (F.col("band") == F.greatest("own_band", "own_band_b")))
-            .withColumn("most", F.greatest("needed", "needed_b"))
-            .groupBy(F.col("digest").alias("a"), "b").agg(_meet_enough("needed", "most").alias("enough"))
-            .where("enough").select("a", "b"))
+    Each key counts once for the size band of its set and once for the next,
+    so that sets of similar size find each other.
+    """
+    band = F.floor(F.log("size") / math.log(100 / SIMILARITY + 1e-4))
+    by_key = Window.partitionBy("key", "band")
+    least = met.withColumn("band", F.explode(F.array(band, band + 1))).withColumn(
+        "least", F.min(F.struct("size", "digest", "needed")).over(by_key))
+    size, other = F.col("size"), F.col("least.size")
+    return (least.where((F.col("digest") != F.col("least.digest"))
+                        & (size * 100 >= other * SIMILARITY) & (other * 100 >= size * SIMILARITY))
+            .withColumn("most", F.greatest("needed", "least.needed"))
+            .groupBy(F.col("digest").alias("b"), F.col("least.digest").alias("a"))
+            .agg(_meet_enough("needed", "most").alias("enough"), F.count("*").alias("times"),
+                 F.max("size").alias("size")).where("enough")
+            .groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("a"), F.max("size").alias("size")))
+
+
+def _families(partners: DataFrame) -> DataFrame:
+    """``digest, family``: the partner of a set, or that one's partner, or the next one's."""
+    above = partners.select(F.col("b").alias("family"), F.col("a").alias("above"))
+    found = partners.select(F.col("b").alias("digest"), F.col("a").alias("family"))
+    for _ in range(2):
+        found = found.join(above, "family", "left").select("digest", F.coalesce("above", "family").alias("family"))
+    return found
+
+
+def _links_between(met: DataFrame, labels: DataFrame, families: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect all similar sets which meet and are in different components."""
+    placed = (met.join(labels.withColumnRenamed("node", "digest"), "digest", "left")
+              .select("key", "digest", "size", F.coalesce("label", "digest").alias("label")))
+    placed = written(_shared(placed, "label"), "open-keys")
+    members = placed.select("digest", "size", "label").distinct().join(families, "digest", "left").withColumn(
+        "family", F.coalesce("family", "digest"))
+    # A large component is a family of its own, which needn't be compared with itself.
+    large = members.groupBy("family", "label").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_SETS).drop("n")
+    members = members.join(large.withColumn("own", F.xxhash64("family", "label")), ["family", "label"], "left").select(
+        "digest", "size", "label", F.coalesce("own", "family").alias("family"))
+    blocks = members.groupBy("family").agg(_blocks(F.count("*"), F.sum("size")).alias("blocks"),
+                                           (F.min("label") == F.max("label")).alias("alone"))
+    members = written(members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("digest"), "blocks")),
+                      "members")
+
+    by_key = placed.select("key", "digest").join(members.select("digest", "family"), "digest").select(
+        "key", "family").distinct()
+    other = [F.col(c).alias(f"{c}_b") for c in ("family", "blocks")]
+    meet = (by_key.join(by_key.select("key", other[0]), "key").where("family < family_b").select("family", "family_b")
+            .distinct().union(blocks.where("NOT alone").select("family", "family")))
+    squares = (meet.join(blocks.select("family", "blocks"), "family").join(blocks.select(*other), "family_b")
+               .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+               .withColumn("block_b", F.explode(F.sequence(F.lit(0), F.col("blocks_b") - 1)))
+               .where("family != family_b OR block <= block_b").select("family", "family_b", "block", "block_b"))
+    square = ["family", "family_b", "block", "block_b"]
+    member = members.select("family", "block", "digest", "label")
+    sides = squares.join(member, ["family", "block"]).select(*square, "digest", "label", F.lit(False).alias("second"))
+    sides = sides.union(
+        squares.where("family != family_b OR block != block_b")
+        .join(member.withColumnsRenamed({"family": "family_b", "block": "block_b"}), ["family_b", "block_b"])
+        .select(*square, "digest", "label", F.lit(True)))
+    return sides.join(sets, "digest").groupBy(*square).applyInArrow(_compare_blocks, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -258,13 +346,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 ["key", "digest", "size", "needed"])
 
     keys = known.select("text").mapInArrow(keyed, "key bigint, digest bigint, size int, needed int")
-    met = written(_met(keys).select("key", "digest", "size", "needed", F.col("key").alias("token")).distinct(), "met-keys")
-    # Sets that meet no other one of their size often enough are out; without them, others are too.
-    for _ in range(2):
-        banded = _met(_in_size_bands(met)).select("digest", "needed", "token").distinct()
-        hopeful = banded.groupBy("digest").agg(_meet_enough("needed", "needed").alias("enough")).where("enough")
-        met = written(met.join(hopeful.select("digest"), "digest"), "hopeful-keys")
-    met = written(_met(_in_size_bands(met)), "met-often")
+    met = written(_shared(keys, "digest").distinct(), "met-keys")
+    # Sets that don't meet others often enough are out.
+    hopeful = met.groupBy("digest").agg(_meet_enough("needed", "needed").alias("enough")).where("enough")
+    met = written(_shared(met.join(hopeful.select("digest"), "digest"), "digest"), "met-often")
     classes_of_copies = profile.where("doc_id IS NOT NULL AND digest IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"))
 
@@ -278,16 +363,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = written(known.join(chosen, "doc_id", "left_semi").select("text").mapInArrow(
         tokens, "digest bigint, tokens binary").dropDuplicates(["digest"]), "shingle-sets")
 
-    # A pair may meet in two bands; the surplus only lets it through to be verified.
-    partners = (met.where((F.col("digest") != F.col("least.digest")) & _sizes_fit(F.col("size"), F.col("least.size")))
-                .withColumn("most", F.greatest("needed", "least.needed"))
-                .groupBy(F.col("digest").alias("b"), F.col("least.digest").alias("a"))
-                .agg(_meet_enough("needed", "most").alias("enough"), F.count("*").alias("times")).where("enough")
-                .groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("a")))
-    partners = written(partners, "partners")
-    homes = partners.select(F.col("b").alias("digest"), F.col("a").alias("home"))
-    links = written(_similar(partners.select("a", "b"), sets, homes.where("false")), "first-links")
-    more = _similar(_open_pairs(met, connected_components(links)), sets, homes)
+    partners = written(_partners(met), "partners")
+    links = written(_verified(partners, sets), "first-links")
+    more = _links_between(met, connected_components(links), _families(partners), sets)
     labels = connected_components(links.union(more))
 
     label = F.coalesce("label", "digest")

@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+import pytest
 
 from llm.brute import ascii_lower, ngrams, words
 from quarry.llm.components import connected_components
-from quarry.llm.ngram_join import drop_near_duplicates, index_keys, near_duplicates
+from quarry.llm import ngram_join
+from quarry.llm.ngram_join import common_counts, drop_near_duplicates, index_keys, near_duplicates, spanning_links
 
 
 def plain(docs):
@@ -39,7 +41,9 @@ def edited(rng, text, edits):
     return text
 
 
-def test_copies_with_edits(spark):
+@pytest.mark.parametrize("block", [1000, 3])
+def test_copies_with_edits(spark, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
     rng = random.Random(11)
     common = [f"c{i}" for i in range(60)]
     docs = []
@@ -76,6 +80,28 @@ def test_similar_sets_share_a_key_in_every_class():
                 assert len(common) and ((most == 0).any() or len(common) >= most.max()), (size, apart, left)
 
 
+def test_block_comparison(monkeypatch):
+    monkeypatch.setattr(ngram_join, "PRODUCT_SHINGLES", 16)
+    rng = np.random.default_rng(2)
+    left, right = ([np.unique(rng.integers(0, 90, rng.integers(1, 60), dtype=np.uint64)) for _ in range(n)]
+                   for n in (7, 12))
+    assert common_counts(left, right).tolist() == [[len(np.intersect1d(a, b)) for b in right] for a in left]
+    assert not common_counts(left, [np.array([99], dtype=np.uint64)]).any()
+    for share in (0.02, 0.1, 0.3, 1):
+        similar = rng.random((20, 30)) < share
+
+        def parts(links):
+            part = list(range(50))
+            for row, column in links:
+                low, high = sorted((part[row], part[20 + column]))
+                part = [low if p == high else p for p in part]
+            return part
+
+        few = spanning_links(similar)
+        assert len(few) < 50 and all(similar[link] for link in few)
+        assert parts(few) == parts(np.argwhere(similar))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(90, 99)] + [(7, 7), (50, 51), (51, 50)]
     got = {r.node: r.label for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
