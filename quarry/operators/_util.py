@@ -20,18 +20,6 @@ def as_list(x) -> list:
     return list(x)
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Bytes of the inputs ``df`` reads, from file statistics; no job runs.
-
-    The sum of the size estimates of the plan's leaf relations (files,
-    checkpoints, local rows).  Joins and filters are not modelled: without
-    column statistics Spark would multiply the sizes of joined inputs, which
-    says nothing about how many rows reach an aggregate.
-    """
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-
-
 def scalar_row(stats: DataFrame) -> Column:
     """The single row of ``stats`` as one struct-valued scalar subquery.
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from quarry.operators._util import as_list, attach, col, with_row
 from quarry.operators.aggregate import quantile_expr
-from quarry.operators.quantiles import choose_method, ranked_quantiles
+from quarry.operators.quantiles import check_method, ranked_quantiles
 
 
 def _text_key(field) -> Column:
@@ -73,16 +73,15 @@ def string_columns(df: DataFrame) -> list[str]:
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None, by: Sequence[str] = (),
-                     method: str = "auto") -> DataFrame:
+                     method: str = "ranks") -> DataFrame:
     """Per numeric column: n, mean, sample std, min, quartiles, max and IQR.
 
-    Quartiles are exact with linear interpolation; ``method='ranks'`` finds
-    them by distributed rank selection (for columns with very many distinct
-    values), ``'approx'`` with a Greenwald-Khanna sketch, and ``'auto'``
-    picks ``exact`` or ``ranks`` from the input's estimated size.  All
+    Quartiles are exact with linear interpolation, found by distributed rank
+    selection; ``method='exact'`` takes Spark's ``percentile`` (for columns
+    with few distinct values), ``'approx'`` a Greenwald-Khanna sketch.  All
     figures are doubles; ``std`` is NULL below two values.
     """
-    method = choose_method(df, method)
+    check_method(method)
     cols = as_list(cols) or numeric_columns(df)
     by = as_list(by)
     # NaN is missing, like NULL.

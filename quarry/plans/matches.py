@@ -4,8 +4,8 @@ Canonical inputs: ``matches (match_id, duration seconds, winning_faction)``,
 ``players (match_id, player_id, nickname, hero_id, faction, first_item,
 kills_per_min, xp_per_min)`` and ``heroes (hero_id, hero, attack_type,
 lead_role, attack, speed, regen)``.  :func:`match_facts` de-duplicates the
-player rows, joins the three and derives ``minutes`` and ``won``; every
-metric reads those facts.  Match-level figures count matches, not player
+player rows, joins the other tables that a metric needs and derives
+``minutes`` and ``won``.  Match-level figures count matches, not player
 rows.
 """
 
@@ -16,15 +16,21 @@ from pyspark.sql import DataFrame, functions as F
 from quarry.operators.ordering import top_k
 
 
-def match_facts(players: DataFrame, matches: DataFrame, heroes: DataFrame, **selectors) -> DataFrame:
-    """One row per distinct player appearance with match and hero attributes.
+def match_facts(players: DataFrame, matches: DataFrame | None = None, heroes: DataFrame | None = None,
+                **selectors) -> DataFrame:
+    """One row per distinct player appearance, with the attributes of its match and hero where these are given.
 
-    ``selectors`` filter by column value, for example ``faction='radiant'``
-    or ``won=True``, as the dashboard's selectors do.
+    Only join what a metric reads.  ``selectors`` filter by column value, for
+    example ``faction='radiant'`` or ``won=True``, as the dashboard's
+    selectors do.
     """
-    facts = (players.distinct().join(matches.distinct(), "match_id", "left").join(heroes.distinct(), "hero_id", "left")
-             .withColumn("minutes", F.floor(F.col("duration") / 60).cast("int"))
-             .withColumn("won", F.col("faction") == F.col("winning_faction")))
+    facts = players.distinct()
+    if matches is not None:
+        facts = (facts.join(matches.distinct(), "match_id", "left")
+                 .withColumn("minutes", F.floor(F.col("duration") / 60).cast("int"))
+                 .withColumn("won", F.col("faction") == F.col("winning_faction")))
+    if heroes is not None:
+        facts = facts.join(heroes.distinct(), "hero_id", "left")
     for column, value in selectors.items():
         facts = facts.where(F.col(column) == F.lit(value))
     return facts
@@ -40,8 +46,7 @@ def match_faction_winrate(facts: DataFrame) -> DataFrame:
     """Matches, wins and win share per faction, counting each match once per faction."""
     per_match = facts.select("match_id", "faction", "won").where(F.col("faction").isNotNull()).distinct()
     return (per_match.groupBy("faction")
-            .agg(F.count_distinct("match_id").alias("matches"),
-                 F.count_distinct(F.when(F.col("won"), F.col("match_id"))).alias("wins"))
+            .agg(F.count("match_id").alias("matches"), F.count_if("won").alias("wins"))
             .withColumn("win_share", F.try_divide(F.col("wins").cast("double"), F.col("matches"))))
 
 
