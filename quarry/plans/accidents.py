@@ -246,6 +246,37 @@ SELECT participants_count, injured_count, count(*) AS n FROM road_accidents GROU
 """
 
 
+def driver_experience(participants: DataFrame, edges: tuple[float, ...] = (0, 2, 5, 10, 20, 40)) -> DataFrame:
+    """Drivers and hurt drivers per band of driving experience between neighbouring ``edges``.
+
+    A band holds its lower edge; only the last one holds its upper edge too.
+    Every band has a row.  All bands are counted in one aggregate.
+    """
+    years = F.nanvl("years_of_driving_experience", F.lit(None).cast("double"))
+    drivers = participants.where(F.col("role") == DRIVER).select(
+        years.alias("years"), not_equal_or_missing("health_status", UNHURT).alias("hurt"))
+    bands = []
+    for low, high in zip(edges, edges[1:]):
+        inside = (F.col("years") >= low) & ((F.col("years") <= high) if high == edges[-1] else (F.col("years") < high))
+        bands.append((float(low), float(high), inside))
+    counts = drivers.agg(*[F.struct(F.lit(low).alias("from_years"), F.lit(high).alias("to_years"),
+                                    F.count_if(inside).alias("drivers"), F.count_if(inside & F.col("hurt")).alias("hurt"))
+                           .alias(f"band_{i}") for i, (low, high, inside) in enumerate(bands)])
+    return counts.select(F.inline(F.array(*counts.columns))).withColumn(
+        "hurt_pct", F.try_divide(F.col("hurt") * F.lit(100.0), F.col("drivers")))
+
+
+ACCIDENT_DRIVER_EXPERIENCE_SQL = f"""
+WITH bands(from_years, to_years) AS (VALUES (0.0::DOUBLE, 2.0::DOUBLE), (2, 5), (5, 10), (10, 20), (20, 40)),
+d AS (SELECT years_of_driving_experience AS years, health_status IS DISTINCT FROM '{UNHURT}' AS hurt
+      FROM accident_participants WHERE role = '{DRIVER}' AND NOT isnan(years_of_driving_experience))
+SELECT from_years, to_years, count(years) AS drivers, count(*) FILTER (WHERE hurt) AS hurt,
+       100.0 * count(*) FILTER (WHERE hurt) / nullif(count(years), 0) AS hurt_pct
+FROM bands LEFT JOIN d ON years >= from_years AND (years < to_years OR years = 40 AND to_years = 40)
+GROUP BY from_years, to_years
+"""
+
+
 def _acc(spark, d):
     return table(spark, d, "road_accidents")
 
@@ -284,3 +315,7 @@ def accident_participant_key_check_job(spark: SparkSession, data_dir: str) -> Da
 
 def accident_size_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return size_density(_acc(spark, data_dir))
+
+
+def accident_driver_experience_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return driver_experience(_par(spark, data_dir))

@@ -12,8 +12,10 @@ distinct paying donors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from quarry.functions.dates import month_start
+from quarry.plans._io import table
 from quarry.plans.donors import donor_cohort_retention, donor_monthly_active
 
 
@@ -53,3 +55,56 @@ def giving_ltv(facts: DataFrame, cities: list[str] | None = None) -> DataFrame:
     return (src.groupBy("city")
             .agg(F.sum("amount").alias("total_paid"), F.count_distinct("donor_id").alias("donors"))
             .withColumn("ltv", F.try_divide(F.col("total_paid").cast("double"), F.col("donors"))))
+
+
+def giving_donor_flow(payments: DataFrame) -> DataFrame:
+    """Per month: active donors, split into new, retained and returned ones, those who lapsed, and what was paid.
+
+    Copies of a payment count once; payments without a donor or a date, or not
+    above 0, are left out.  Months between the first and the last one without
+    payments are included.  Windows run over one row per donor and month.
+    """
+    paid = payments.where("donor_id IS NOT NULL AND paid_at IS NOT NULL AND amount > 0").select(
+        "order_id", "donor_id", month_start("paid_at").alias("month"), "amount").dropDuplicates(["order_id"])
+    by_donor = Window.partitionBy("donor_id").orderBy("month")
+    active = paid.groupBy("donor_id", "month").agg(F.sum("amount").alias("amount")).withColumns(
+        {"before": F.lag("month").over(by_donor), "after": F.lead("month").over(by_donor)})
+    new = F.col("before").isNull()
+    retained = F.coalesce(F.col("before") == F.add_months("month", -1), F.lit(False))
+    leaves = F.coalesce(F.col("after") != F.add_months("month", 1), F.lit(True))
+    months = active.groupBy("month").agg(
+        F.count("*").alias("active"), F.count_if(new).alias("new_donors"), F.count_if(retained).alias("retained"),
+        F.count_if(~new & ~retained).alias("returned"), F.count_if(leaves).alias("leaving"),
+        F.sum("amount").alias("amount"), F.sum(F.when(new, F.col("amount"))).alias("amount_new"))
+    calendar = months.agg(F.min("month").alias("low"), F.max("month").alias("high")).where("low IS NOT NULL").select(
+        F.explode(F.sequence("low", "high", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("active", "new_donors", "retained", "returned")]
+    sums = [F.coalesce(c, F.lit(0)).cast("decimal(22,2)").alias(c) for c in ("amount", "amount_new")]
+    lapsed = months.select(F.add_months("month", 1).alias("month"), F.col("leaving").alias("lapsed"))
+    return calendar.join(months, "month", "left").join(lapsed, "month", "left").select(
+        "month", *counts, F.coalesce("lapsed", F.lit(0)).alias("lapsed"), *sums)
+
+
+GIVING_DONOR_FLOW_SQL = """
+WITH paid AS (SELECT DISTINCT order_id, donor_id, CAST(date_trunc('month', paid_at) AS DATE) AS month, amount
+              FROM giving_payments WHERE donor_id IS NOT NULL AND paid_at IS NOT NULL AND amount > 0),
+firsts AS (SELECT donor_id, min(month) AS first_month FROM paid GROUP BY donor_id),
+months AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM paid),
+present AS (SELECT donor_id, month, sum(amount) AS amount FROM paid GROUP BY donor_id, month),
+told AS (SELECT p.*, p.month = f.first_month AS is_new,
+                EXISTS (SELECT 1 FROM present q WHERE q.donor_id = p.donor_id AND q.month = p.month - INTERVAL 1 MONTH)
+                    AS stayed,
+                EXISTS (SELECT 1 FROM present q WHERE q.donor_id = p.donor_id AND q.month = p.month + INTERVAL 1 MONTH)
+                    AS stays
+         FROM present p JOIN firsts f USING (donor_id))
+SELECT m.month, count(t.donor_id) AS active, count(*) FILTER (WHERE is_new) AS new_donors,
+       count(*) FILTER (WHERE stayed) AS retained, count(*) FILTER (WHERE NOT is_new AND NOT stayed) AS returned,
+       (SELECT count(*) FROM told u WHERE u.month = m.month - INTERVAL 1 MONTH AND NOT u.stays) AS lapsed,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(22, 2)) AS amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE is_new), 0) AS DECIMAL(22, 2)) AS amount_new
+FROM months m LEFT JOIN told t ON t.month = m.month GROUP BY m.month
+"""
+
+
+def giving_donor_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return giving_donor_flow(table(spark, data_dir, "giving_payments"))

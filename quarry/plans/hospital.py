@@ -231,6 +231,38 @@ def stay_tests(stays: DataFrame, alpha: float = 0.05) -> DataFrame:
                      "two-sided", alpha)])
 
 
+def readmissions(stays: DataFrame, days: int = 30) -> DataFrame:
+    """Per department: stays followed by another admission of the patient within ``days`` days, and the mean gap.
+
+    An admission on the day of discharge is a transfer and doesn't count.  The
+    admission dates of a patient are few, whatever the number of stays, so they
+    travel as one array and no pairs of stays are made.
+    """
+    dates = (stays.groupBy("user_id", "income_date").agg(F.count("*").alias("stays")).groupBy("user_id")
+             .agg(F.collect_list(F.struct("income_date", "stays")).alias("admissions")))
+    gap = F.array_min(F.transform(
+        F.filter("admissions", lambda a: a["income_date"].between(
+            F.date_add("outcome_date", 1), F.date_add("outcome_date", days))
+            & ((a["income_date"] != F.col("income_date")) | (a["stays"] > 1))),  # another stay, not this one
+        lambda a: F.datediff(a["income_date"], F.col("outcome_date"))))
+    return (stays.select("user_id", "dept", "income_date", "outcome_date").join(dates, "user_id", "left")
+            .select("dept", gap.alias("gap")).groupBy("dept")
+            .agg(F.count("*").alias("stays"), F.count("gap").alias("readmitted"),
+                 (F.count("gap") * F.lit(100.0) / F.count("*")).alias("readmitted_pct"),
+                 F.avg("gap").alias("mean_gap_days")))
+
+
+HOSPITAL_READMISSIONS_SQL = _with_clean("""
+, numbered AS (SELECT *, row_number() OVER () AS stay FROM clean),
+gaps AS (SELECT a.stay, min(b.income_date - a.outcome_date) AS gap FROM numbered a JOIN numbered b
+         ON a.user_id = b.user_id AND a.stay <> b.stay AND b.income_date - a.outcome_date BETWEEN 1 AND 30
+         GROUP BY a.stay)
+SELECT dept, count(*) AS stays, count(gap) AS readmitted, 100.0 * count(gap) / count(*) AS readmitted_pct,
+       avg(gap) AS mean_gap_days
+FROM numbered LEFT JOIN gaps USING (stay) GROUP BY dept
+""")
+
+
 def duplicate_stays(raw: DataFrame) -> DataFrame:
     """Every copy of each raw stay repeated in all 14 columns, with the copy count."""
     return duplicate_rows(raw)
@@ -323,6 +355,10 @@ def hospital_monthly_admissions_job(spark: SparkSession, data_dir: str) -> DataF
     return monthly_admissions(clean_stays(_raw(spark, data_dir)))
 
 
+def hospital_readmissions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readmissions(clean_stays(_raw(spark, data_dir)))
+
+
 def hospital_stay_tests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stay_tests(clean_stays(_raw(spark, data_dir)))
 

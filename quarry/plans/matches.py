@@ -11,9 +11,10 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.operators.ordering import top_k
+from quarry.plans._io import table
 
 
 def match_facts(players: DataFrame, matches: DataFrame | None = None, heroes: DataFrame | None = None,
@@ -83,3 +84,57 @@ def match_role_performance(facts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("appearances"), F.avg("attack").alias("attack"),
                  F.avg("speed").alias("speed"), F.avg("regen").alias("regen"),
                  F.avg("kills_per_min").alias("kills_per_min"), F.avg("xp_per_min").alias("xp_per_min")))
+
+
+SIDES = ("Radiant", "Dire")
+
+
+def match_hero_pairs(matches: DataFrame) -> DataFrame:
+    """How often two heroes win on one side, against the mean of what each wins alone.
+
+    ``matches`` holds the players of a match as an array, so sides and pairs
+    are made within the row; the first shuffle already carries counts.  Copies
+    of a match count once, a hero once per side.
+    """
+    games = matches.where("radiant_win IS NOT NULL").select("match_id", "radiant_win", "players").dropDuplicates(
+        ["match_id"])
+
+    def heroes(side: str):
+        own = F.filter("players", lambda p: (p["faction"] == side) & p["hero_id"].isNotNull())
+        return F.transform(F.array_distinct(F.transform(own, lambda p: p["hero_id"])), lambda h: F.struct(
+            h.alias("id"),
+            F.array_min(F.transform(F.filter(own, lambda p: p["hero_id"] == h), lambda p: p["hero_name"])).alias("name")))
+
+    won = (F.col("radiant_win"), ~F.col("radiant_win"))
+    sides = games.select(F.inline(F.array(*[
+        F.struct(w.alias("won"), heroes(side).alias("heroes")) for side, w in zip(SIDES, won)])))
+    single = sides.select("won", "heroes", F.explode("heroes").alias("a"))
+    alone = single.groupBy(F.col("a.id").alias("hero")).agg(F.avg(F.col("won").cast("int")).alias("share"))
+    pairs = (single.select("won", "a", F.explode("heroes").alias("b")).where("a.id < b.id")
+             .groupBy(F.col("a.id").alias("hero_a"), F.col("b.id").alias("hero_b"))
+             .agg(F.min("a.name").alias("name_a"), F.min("b.name").alias("name_b"), F.count("*").alias("matches"),
+                  F.count_if("won").alias("wins")))
+    shares = [alone.select(F.col("hero").alias(f"hero_{s}"), F.col("share").alias(f"share_{s}")) for s in "ab"]
+    return pairs.join(shares[0], "hero_a").join(shares[1], "hero_b").select(
+        "hero_a", "hero_b", "name_a", "name_b", "matches", "wins", (F.col("wins") / F.col("matches")).alias("win_share"),
+        ((F.col("share_a") + F.col("share_b")) / 2).alias("expected_share"))
+
+
+MATCH_HERO_PAIRS_SQL = """
+WITH games AS (SELECT match_id, any_value(radiant_win) AS radiant_win, any_value(players) AS players
+               FROM game_matches WHERE radiant_win IS NOT NULL GROUP BY match_id),
+seats AS (SELECT match_id, radiant_win, unnest(players) AS p FROM games),
+picks AS (SELECT match_id, p.faction AS side, p.hero_id AS hero, min(p.hero_name) AS name,
+                 any_value((p.faction = 'Radiant') = radiant_win) AS won
+          FROM seats WHERE p.hero_id IS NOT NULL AND p.faction IN ('Radiant', 'Dire') GROUP BY 1, 2, 3),
+alone AS (SELECT hero, avg(CAST(won AS INTEGER)) AS share FROM picks GROUP BY hero)
+SELECT a.hero AS hero_a, b.hero AS hero_b, min(a.name) AS name_a, min(b.name) AS name_b, count(*) AS matches,
+       count(*) FILTER (WHERE a.won) AS wins, count(*) FILTER (WHERE a.won) / count(*) AS win_share,
+       (any_value(x.share) + any_value(y.share)) / 2 AS expected_share
+FROM picks a JOIN picks b ON a.match_id = b.match_id AND a.side = b.side AND a.hero < b.hero
+JOIN alone x ON x.hero = a.hero JOIN alone y ON y.hero = b.hero GROUP BY a.hero, b.hero
+"""
+
+
+def match_hero_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return match_hero_pairs(table(spark, data_dir, "game_matches"))

@@ -10,10 +10,12 @@ Times are in minutes; medians are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from quarry.functions.text import strip_text
 from quarry.operators._util import attach
 from quarry.operators.quantiles import group_quantiles
+from quarry.plans._io import table
 
 
 def tagged(old: DataFrame, new: DataFrame, labels=("old", "new")) -> DataFrame:
@@ -72,3 +74,95 @@ def support_channel_speed(old: DataFrame, new: DataFrame) -> DataFrame:
     per = attach(counts, medians, ["channel"])
     return per.withColumn("rank", F.rank().over(Window.orderBy(F.col("median_first_reply_min").asc_nulls_last()))
                           ).orderBy("rank", "channel")
+
+
+def support_backlog(tickets: DataFrame) -> DataFrame:
+    """Per day: tickets opened and resolved, and those open and still unanswered at its end.
+
+    Copies of a ticket count once; a reply or solution before the ticket was
+    created counts as missing.  Each ticket gives the days on which it enters
+    and leaves a count, so only daily sums are added up over time.
+    """
+    created = F.col("created_at")
+    reply, solved = (F.when(F.col(c) >= created, F.to_date(c)) for c in ("first_reply_at", "resolved_at"))
+    days = tickets.dropDuplicates(["ticket_id"]).select(
+        F.to_date(created).alias("created"), solved.alias("solved"), F.least(reply, solved).alias("heard"))
+    steps = ("created", "solved", "heard")
+    changes = days.select(F.inline(F.array(*[
+        F.struct(F.col(c).alias("day"), *[F.lit(int(c == s)).alias(s) for s in steps]) for c in steps])))
+    daily = changes.where("day IS NOT NULL").groupBy("day").agg(*[F.sum(s).alias(s) for s in steps])
+    opened = daily.where("created > 0").agg(F.min("day").alias("low"), F.max("day").alias("high"))
+    calendar = opened.where("low IS NOT NULL").select(F.explode(F.sequence("low", "high")).alias("day"))
+    filled = calendar.join(daily, "day", "left").na.fill(0, list(steps))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per day
+    return filled.select("day", F.col("created").alias("opened"), F.col("solved").alias("resolved"),
+                         F.sum(F.col("created") - F.col("solved")).over(so_far).alias("open_tickets"),
+                         F.sum(F.col("created") - F.col("heard")).over(so_far).alias("unanswered"))
+
+
+SUPPORT_BACKLOG_SQL = """
+WITH t AS (SELECT DISTINCT ticket_id, created_at, CASE WHEN first_reply_at >= created_at THEN first_reply_at END AS reply,
+                  CASE WHEN resolved_at >= created_at THEN resolved_at END AS solved FROM support_tickets),
+days AS (SELECT CAST(unnest(generate_series(CAST(min(created_at) AS DATE), CAST(max(created_at) AS DATE),
+                                            INTERVAL 1 DAY)) AS DATE) AS day FROM t)
+SELECT day, count(*) FILTER (WHERE CAST(created_at AS DATE) = day) AS opened,
+       count(*) FILTER (WHERE CAST(solved AS DATE) = day) AS resolved,
+       count(*) FILTER (WHERE created_at < day + INTERVAL 1 DAY AND (solved IS NULL OR solved >= day + INTERVAL 1 DAY))
+           AS open_tickets,
+       count(*) FILTER (WHERE created_at < day + INTERVAL 1 DAY AND (solved IS NULL OR solved >= day + INTERVAL 1 DAY)
+                        AND (reply IS NULL OR reply >= day + INTERVAL 1 DAY)) AS unanswered
+FROM days CROSS JOIN t GROUP BY day
+"""
+
+
+def support_reason_priorities(tickets: DataFrame, before: str = "2024-04", after: str = "2024-05") -> DataFrame:
+    """Reasons for requests ranked by the users they affect in month ``after``, with their change since ``before``.
+
+    Case and padding of category and reason don't matter; a missing or blank
+    one is ``unknown``.
+    """
+    month = F.date_format("created_at", "yyyy-MM")
+    later = F.col("month") == after
+
+    def named(c: str):
+        text = F.lower(strip_text(c))
+        return F.when(text != "", text).otherwise(F.lit("unknown")).alias(c)
+
+    counts = (tickets.where(month.isin(before, after)).dropDuplicates(["ticket_id"])
+              .select(named("category"), named("reason"), "user_id", month.alias("month"))
+              .groupBy("category", "reason")
+              .agg(F.count_if(~later).alias("tickets_before"), F.count_if(later).alias("tickets_after"),
+                   F.count_distinct(F.when(later, F.col("user_id"))).alias("users_after")))
+    by_users = Window.orderBy(F.col("users_after").desc())  # one row per reason
+    change = (F.col("tickets_after") - F.col("tickets_before")) * F.lit(100.0)
+    return counts.select(
+        "category", "reason", "tickets_before", "tickets_after",
+        F.try_divide(change, F.col("tickets_before")).alias("change_pct"), "users_after",
+        F.rank().over(by_users).alias("rank"),
+        F.try_divide(F.sum("tickets_after").over(by_users) * F.lit(100.0),
+                     F.sum("tickets_after").over(Window.partitionBy())).alias("cumulative_pct"))
+
+
+SUPPORT_REASON_PRIORITIES_SQL = r"""
+WITH t AS (SELECT DISTINCT ticket_id, user_id, strftime(created_at, '%Y-%m') = '2024-05' AS later,
+                  coalesce(nullif(lower(regexp_replace(category, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), ''), 'unknown') AS category,
+                  coalesce(nullif(lower(regexp_replace(reason, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), ''), 'unknown') AS reason
+           FROM support_tickets WHERE strftime(created_at, '%Y-%m') IN ('2024-04', '2024-05')),
+c AS (SELECT category, reason, count(*) FILTER (WHERE NOT later) AS tickets_before,
+             count(*) FILTER (WHERE later) AS tickets_after, count(DISTINCT user_id) FILTER (WHERE later) AS users_after
+      FROM t GROUP BY category, reason)
+SELECT category, reason, tickets_before, tickets_after,
+       100.0 * (tickets_after - tickets_before) / nullif(tickets_before, 0) AS change_pct, users_after,
+       1 + (SELECT count(*) FROM c d WHERE d.users_after > c.users_after) AS rank,
+       100.0 * (SELECT sum(tickets_after) FROM c d WHERE d.users_after >= c.users_after)
+           / nullif((SELECT sum(tickets_after) FROM c), 0) AS cumulative_pct
+FROM c
+"""
+
+
+def support_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return support_backlog(table(spark, data_dir, "support_tickets"))
+
+
+def support_reason_priorities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return support_reason_priorities(table(spark, data_dir, "support_tickets"))
