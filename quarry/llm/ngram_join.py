@@ -17,8 +17,8 @@ class, rare ones first, and indexed in two ways:
 
 Sets that meet often enough are verified on their full shingle sets.  First each
 set is held against one partner only; that links large groups of copies without
-comparing all their pairs.  Sets with a common partner form a family.  Then
-families that meet are compared in blocks, by one matrix product for each two
+comparing all their pairs.  Sets with a common partner form a family, and small
+families that meet are put together.  Then families that meet are compared in blocks, by one matrix product for each two
 blocks, so no link between components is missed and no row is made for a pair
 that meets under many keys or turns out too different.
 
@@ -285,6 +285,27 @@ def _families(partners: DataFrame) -> DataFrame:
     return found
 
 
+def _gathered(by_key: DataFrame, members: DataFrame) -> DataFrame:
+    """``family, gathered``: small families that share keys, put together until they fill a block.
+
+    Many small families of one text would otherwise be held against each other
+    one by one, and every set would travel once for each of the others.  Under
+    each key the family with the most keys is the centre; a family goes to its
+    most frequent centre, and those of one centre are dealt to as many larger
+    families as they fill blocks.
+    """
+    weights = by_key.groupBy("family").agg(F.count("*").alias("weight"))
+    centres = by_key.join(weights, "family").groupBy("key").agg(
+        F.max_by("family", F.struct("weight", "family")).alias("centre"))
+    chosen = (by_key.join(centres, "key").groupBy("family", "centre").agg(F.count("*").alias("times"))
+              .groupBy("family").agg(F.max_by("centre", F.struct("times", "centre")).alias("centre")))
+    small = members.groupBy("family").agg(F.count("*").alias("sets"), F.sum("size").alias("shingles")).where(
+        _blocks(F.col("sets"), F.col("shingles")) == 1).join(chosen, "family")
+    room = small.groupBy("centre").agg(_blocks(F.sum("sets"), F.sum("shingles")).alias("room"))
+    return small.join(room, "centre").select(
+        "family", F.xxhash64("centre", F.pmod(F.xxhash64("family"), "room")).alias("gathered"))
+
+
 def _links_between(met: DataFrame, labels: DataFrame, families: DataFrame, sets: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect all similar sets which meet and are in different components."""
     placed = (met.join(labels.withColumnRenamed("node", "digest"), "digest", "left")
@@ -296,13 +317,18 @@ def _links_between(met: DataFrame, labels: DataFrame, families: DataFrame, sets:
     large = members.groupBy("family", "label").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_SETS).drop("n")
     members = members.join(large.withColumn("own", F.xxhash64("family", "label")), ["family", "label"], "left").select(
         "digest", "size", "label", F.coalesce("own", "family").alias("family"))
+    members = written(members, "open-sets")
+    by_key = written(placed.select("key", "digest").join(members.select("digest", "family"), "digest").select(
+        "key", "family").distinct(), "family-keys")
+    gathered = written(_gathered(by_key, members), "gathered")
+    gather = F.coalesce("gathered", "family").alias("family")
+    by_key = by_key.join(gathered, "family", "left").select("key", gather).distinct()
+    members = members.join(gathered, "family", "left").select("digest", "size", "label", gather)
     blocks = members.groupBy("family").agg(_blocks(F.count("*"), F.sum("size")).alias("blocks"),
                                            (F.min("label") == F.max("label")).alias("alone"))
     members = written(members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("digest"), "blocks")),
                       "members")
 
-    by_key = placed.select("key", "digest").join(members.select("digest", "family"), "digest").select(
-        "key", "family").distinct()
     other = [F.col(c).alias(f"{c}_b") for c in ("family", "blocks")]
     meet = (by_key.join(by_key.select("key", other[0]), "key").where("family < family_b").select("family", "family_b")
             .distinct().union(blocks.where("NOT alone").select("family", "family")))
