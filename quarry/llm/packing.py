@@ -2,12 +2,19 @@
 
 Documents are tokenised and cut into full windows; what is left of each, less
 than a window, is packed with the remainders of related documents.  For that,
-remainders are range-partitioned by their most telling tokens, and every
-stretch of ``SHARD_DOCS`` of them is an index shard of its own: an inverted
-index with BM25 weights.  A seed document opens a window, the index returns its
+remainders are ordered so that related ones lie together, and every stretch of
+``SHARD_DOCS`` of them is an index shard of its own: an inverted index with BM25
+weights.  A seed document opens a window, the index returns its
 best unused neighbours, and these fill the window greedily.  The last one is cut
 where the window ends, and its rest waits for a later window.
 
+The order comes from the whole text of the remainders.  Their BM25 vectors are
+projected on the main directions of a sample, which are its topics, and a tree
+that parts the projected sample group by group puts each remainder into a leaf.  The tree gets
+deeper as documents are added, so leaves stay smaller than a shard.  Documents
+without any common topic have neighbours everywhere, and only part of those
+share their shard.
+
 The terms are token ids, so the table of document frequencies, which is counted
 over all documents, has a fixed size.
 """
@@ -37,6 +44,15 @@ SHARD_DOCS = 2048
 QUERY_TERMS = 12
 NEIGHBOURS = 16
 END_ID = 0
+#: Directions that remainders are compared by, and the remainders they are drawn from.
+DIRECTIONS = 128
+TOPIC_SAMPLE = 4096
+#: Leaves of the tree in a shard, and sampled remainders in a leaf.
+SHARD_LEAVES = 4
+LEAF_SAMPLE = 8
+#: Random starts of the search for the two main groups of a node; the ones furthest apart are taken.
+STARTS = 16
+VOCABULARY = 1 << 16
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -79,8 +95,8 @@ def cut_windows(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         tokenise, f"doc_id {id_type}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, ids binary")
 
 
-def term_weights(rests: DataFrame) -> np.ndarray:
-    """BM25's inverse document frequency of every token id, over all remainders."""
+def term_weights(rests: DataFrame) -> tuple[np.ndarray, int]:
+    """BM25's inverse document frequency of every token id, over all remainders, and their number."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((1 << 16) + 1, dtype=np.int64)
@@ -95,7 +111,117 @@ def term_weights(rests: DataFrame) -> np.ndarray:
     for row in rests.select("ids").mapInArrow(count, "term bigint, docs bigint").groupBy("term").agg(
             F.sum("docs").alias("docs")).collect():
         found[row.term] = row.docs
-    return np.log(1 + (found[-1] - found[:-1] + 0.5) / (found[:-1] + 0.5))
+    return np.log(1 + (found[-1] - found[:-1] + 0.5) / (found[:-1] + 0.5)), int(found[-1])
+
+
+def _vectors(ids: list[np.ndarray], weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """BM25 vectors of unit length, a block of remainders at a time, and the terms of their columns."""
+    for at in range(0, len(ids), 128):
+        block = ids[at:at + 128]
+        sizes = np.array([len(i) for i in block])
+        terms, column = np.unique(np.concatenate(block), return_inverse=True)
+        cells = np.repeat(np.arange(len(block)), sizes) * len(terms) + column
+        times = np.bincount(cells, minlength=len(block) * len(terms)).reshape(len(block), -1).astype(np.float32)
+        scores = weights[terms].astype(np.float32) * times / (times + np.float32(1.2))
+        yield scores / np.maximum(np.linalg.norm(scores, axis=1, keepdims=True), 1e-9), terms
+
+
+def main_directions(ids: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """The leading right singular vectors of the remainders' BM25 vectors, one row per token id."""
+    found = np.random.default_rng(1).standard_normal((VOCABULARY, DIRECTIONS)).astype(np.float32)
+    for _ in range(4):
+        total = np.zeros_like(found)
+        for vectors, terms in _vectors(ids, weights):
+            total[terms] += vectors.T @ (vectors @ found[terms])
+        found = np.linalg.qr(total)[0]
+    return found
+
+
+def project(ids: list[np.ndarray], weights: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Where the remainders lie along the directions, at unit length."""
+    out = np.concatenate([np.zeros((0, DIRECTIONS), np.float32), *(
+        vectors @ directions[terms] for vectors, terms in _vectors(ids, weights))])
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+
+class TopicTree:
+    """Parts a sample of projected remainders between its two main groups, and these again, down to small leaves."""
+
+    def __init__(self, sample: np.ndarray, leaf: int):
+        ways, cuts, self.following = [], [], []
+        rng, waiting = np.random.default_rng(1), [(np.arange(len(sample)), 0, 0)]
+        while waiting:
+            members, parent, upper = waiting.pop()
+            own, node = sample[members], len(ways)
+            way, cut = self._parting(own, rng) if len(own) > leaf else (np.zeros(DIRECTIONS, np.float32), 0.0)
+            above = own @ way > cut
+            ways.append(way)
+            cuts.append(cut)
+            self.following.append([node, node])
+            self.following[parent][upper] = node
+            if above.any() and not above.all():
+                waiting += [(members[above], node, 1), (members[~above], node, 0)]
+        self.ways, self.cuts, self.following = np.array(ways), np.array(cuts), np.array(self.following)
+
+    @staticmethod
+    def _parting(own: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, float]:
+        """The plane between two groups that leaves a tenth or more on each side; the best of several starts."""
+        ways = (own[rng.integers(len(own), size=STARTS)] - own[rng.integers(len(own), size=STARTS)]).T
+        middle = own.mean(axis=0) @ ways
+        for _ in range(12):
+            places = own @ ways
+            cuts = np.clip(middle, *np.quantile(places, [0.1, 0.9], axis=0))
+            side = (places > cuts).astype(np.float32)
+            above = np.clip(side.sum(axis=0), 1, len(own) - 1)
+            high, low = own.T @ side / above, own.T @ (1 - side) / (len(own) - above)
+            gain = ((high - low) ** 2).sum(axis=0) * above * (len(own) - above)
+            best = np.argmax(gain)
+            found = ways[:, best].copy(), float(cuts[best])
+            ways = high - low
+            middle = (ways * (high + low)).sum(axis=0) / 2
+        return found
+
+    def leaves(self, places: np.ndarray) -> np.ndarray:
+        """The leaf of each remainder; leaves with near numbers are near each other in the tree."""
+        node, before = np.zeros(len(places), dtype=np.int64), None
+        while before is None or (node != before).any():
+            before = node
+            node = self.following[node, (np.einsum("ij,ij->i", places, self.ways[node]) > self.cuts[node]).astype(int)]
+        return node
+
+
+def _token_ids(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(ids.as_buffer(), dtype=np.uint16) for ids in column]
+
+
+def by_topic(rests: DataFrame, weights: np.ndarray, count: int) -> DataFrame:
+    """``rests`` with the column ``topic``: related remainders have the same or near numbers."""
+    spark = rests.sparkSession
+
+    def sample(size: int) -> DataFrame:
+        return rests.where(F.rand(1) < size / max(count, 1)).select("ids")
+
+    size = max(LEAF_SAMPLE * SHARD_LEAVES * count // SHARD_DOCS, TOPIC_SAMPLE)
+    directions = main_directions(_token_ids(sample(TOPIC_SAMPLE).toArrow().column("ids")), weights)
+    shared = spark.sparkContext.broadcast((weights, directions))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = project(_token_ids(batch.column("ids")), *shared.value)
+            yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in places], pa.binary())], ["place"])
+
+    seen = sample(size).mapInArrow(place, "place binary").toArrow()
+    points = np.frombuffer(b"".join(seen.column("place").to_pylist()), dtype=np.float32).reshape(-1, DIRECTIONS)
+    leaf = max(len(points) * SHARD_DOCS // (SHARD_LEAVES * max(count, 1)), 1)
+    tree = spark.sparkContext.broadcast(TopicTree(points, leaf))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaves = tree.value.leaves(project(_token_ids(batch.column("ids")), *shared.value))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.int64())], [*batch.schema.names, "topic"])
+
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rests.schema)
+    return rests.mapInArrow(route, f"{columns}, topic bigint")
 
 
 class Shard:
@@ -157,16 +283,8 @@ def pack(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     pieces = written(cut_windows(docs, ranks), "pieces")
     rests = pieces.where("ids IS NOT NULL")
-    weights = docs.sparkSession.sparkContext.broadcast(term_weights(rests))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = []
-            for ids in batch.column("ids"):
-                terms, times = np.unique(np.frombuffer(ids.as_buffer(), dtype=np.uint16), return_counts=True)
-                best = terms[np.argsort(-weights.value[terms] * times / (times + 1.2), kind="stable")[:2]]
-                keys.append(int(best[0]) << 16 | int(best[-1]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.int64())], [*batch.schema.names, "topic"])
+    idf, count = term_weights(rests)
+    weights = docs.sparkSession.sparkContext.broadcast(idf)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, sequence, rows = [], 0, 0
@@ -183,8 +301,7 @@ def pack(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             yield _fill_shard(pa.Table.from_batches(held).combine_chunks(), weights.value, sequence, True)[0]
 
     schema = f"doc_id {id_type}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
-    routed = (rests.drop("length", "ids_crc32").mapInArrow(
-        route, f"doc_id {id_type}, start bigint, doc_tokens bigint, ids binary, topic bigint")
+    routed = (by_topic(rests.drop("length", "ids_crc32"), idf, count)
         .repartitionByRange("topic", "doc_id", "start").sortWithinPartitions("topic", "doc_id", "start").drop("topic"))
     packed = routed.mapInArrow(fill, f"{schema}, sequence_id bigint, offset bigint").withColumn(
         "sequence_id", (F.spark_partition_id().cast("long") * (1 << 32) + F.col("sequence_id")) * 2 + 1)

@@ -51,3 +51,19 @@ def test_related_documents_share_windows():
     ids = [np.array([rng.choice(topics[i % 8]) for _ in range(256)], dtype=np.uint16) for i in range(64)]
     windows = list(packing.Shard(ids, np.ones(1 << 16)).windows())
     assert sum(len({doc % 8 for doc, _, _ in w}) == 1 for w in windows) >= len(windows) - 1
+
+
+def test_best_neighbours_over_all_documents_share_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_DOCS", 100)
+    rng = np.random.default_rng(3)
+    topics = rng.integers(3000, 50_000, (50, 120))
+    ids = [np.where(rng.random(300) < 0.3, rng.choice(topics[i % 50], 300), rng.zipf(1.3, 300) % 3000).astype(np.uint16)
+           for i in range(2000)]
+    rests = spark.createDataFrame([(i, 0, own.tobytes()) for i, own in enumerate(ids)], "doc_id int, start int, ids binary")
+    weights, count = packing.term_weights(rests)
+    order = packing.by_topic(rests, weights, count).sort("topic", "doc_id").select("doc_id").toPandas()["doc_id"]
+    shard = np.empty(2000, dtype=int)
+    shard[order] = np.arange(2000) // 100
+    everything = packing.Shard(ids, weights)
+    shares = [(shard[everything.neighbours(seed)[1:16]] == shard[seed]).mean() for seed in range(0, 2000, 7)]
+    assert count == 2000 and np.mean(shares) > 0.8
