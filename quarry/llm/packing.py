@@ -4,16 +4,17 @@ Documents are tokenised and cut into full windows; what is left of each, less
 than a window, is packed with the remainders of related documents.  For that,
 remainders are ordered so that related ones lie together, and every stretch of
 ``SHARD_DOCS`` of them is an index shard of its own: an inverted index with BM25
-weights.  A seed document opens a window, the index returns its
-best unused neighbours, and these fill the window greedily.  The last one is cut
-where the window ends, and its rest waits for a later window.
+weights.  A seed document opens a window, and the index returns its unused
+neighbours, best first, until the window is full.  If the seed has none left, the
+next unused document goes on with its own.  The last document of a window is cut
+where the window ends, and its rest waits for a later one.
 
 The order comes from the whole text of the remainders.  Their BM25 vectors are
 projected on the main directions of a sample, which are its topics, and a tree
-that parts the projected sample group by group puts each remainder into a leaf.  The tree gets
-deeper as documents are added, so leaves stay smaller than a shard.  Documents
-without any common topic have neighbours everywhere, and only part of those
-share their shard.
+that parts the projected sample group by group puts each remainder into a leaf.
+The tree grows with the number of documents, so leaves stay smaller than a shard.
+Documents without any common topic have neighbours everywhere, and only part of
+those share their shard.
 
 The terms are token ids, so the table of document frequencies, which is counted
 over all documents, has a fixed size.
@@ -40,9 +41,8 @@ from quarry.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WINDOW = 1024
 SHARD_DOCS = 2048
-#: Query terms of a seed, and how many neighbours are looked at for one window.
+#: Query terms of a seed.
 QUERY_TERMS = 12
-NEIGHBOURS = 16
 END_ID = 0
 #: Directions that remainders are compared by, and the remainders they are drawn from.
 DIRECTIONS = 128
@@ -240,14 +240,14 @@ class Shard:
         self.own = np.split(self.terms[by_doc], np.searchsorted(self.docs[by_doc], np.arange(1, len(ids))))
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """Unused remainders by falling BM25 score for the seed's most telling terms."""
+        """All unused remainders that share a telling term with the seed, by falling BM25 score."""
         total = np.zeros(len(self.left))
         for term in self.own[seed][:QUERY_TERMS]:
             part = slice(self.first[term], self.first[term + 1])
             total[self.docs[part]] += self.scores[part]
         total[self.left == 0] = 0
-        best = np.argpartition(-total, min(NEIGHBOURS, len(total) - 1))[:NEIGHBOURS]
-        return best[np.argsort(-total[best], kind="stable")][:np.count_nonzero(total[best])]
+        found = np.flatnonzero(total)
+        return found[np.argsort(-total[found], kind="stable")]
 
     def windows(self) -> Iterator[list[tuple[int, int, int]]]:
         """Windows as lists of (remainder, first token, tokens); only the last may not be full."""
@@ -256,8 +256,7 @@ class Shard:
             if not self.left[seed]:
                 seed += 1
                 continue
-            near = [seed] if window else [seed, *self.neighbours(seed)]
-            for doc in near:
+            for doc in (seed, *self.neighbours(seed).tolist()):
                 take = min(room, int(self.left[doc]))
                 if take:
                     window.append((doc, int(self.left[doc]), take))

@@ -53,6 +53,14 @@ def test_related_documents_share_windows():
     assert sum(len({doc % 8 for doc, _, _ in w}) == 1 for w in windows) >= len(windows) - 1
 
 
+def test_short_related_documents_fill_whole_windows():
+    rng = random.Random(4)
+    topics = [range(100 * t + 1, 100 * t + 31) for t in range(8)]
+    ids = [np.array(rng.sample(topics[i % 8], 20), dtype=np.uint16) for i in range(1600)]
+    windows = list(packing.Shard(ids, np.ones(1 << 16)).windows())
+    assert sum(len({doc % 8 for doc, _, _ in w}) == 1 for w in windows) >= len(windows) - 8
+
+
 def test_best_neighbours_over_all_documents_share_a_shard(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_DOCS", 100)
     rng = np.random.default_rng(3)
