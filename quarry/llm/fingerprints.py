@@ -1,7 +1,8 @@
 """Document fingerprints that can be subtracted: invertible Bloom lookup sketches.
 
-A text is the set of digests of its paragraphs (cut after full stops, so that
-an edit inside a long paragraph leaves the rest recognisable).  Each digest is
+A text is the set of digests of its paragraphs.  These are cut after sentences,
+and long sentences at places chosen by the characters before them, so that an
+edit inside a long paragraph leaves the rest recognisable.  Each digest is
 added to one cell in each of three tables; a cell holds a count, a sum of
 digests and a sum of check values.  The difference of two sketches holds only
 what the texts do not share, and is peeled: a cell with a single digest reveals
@@ -23,9 +24,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import mix, slices
+from quarry.llm.words import mix, shingles, slices
 from quarry.sources.tables import read_table
 
+#: Sentence marks, and the same with a line break.
+SENTENCE_ENDS = [(". ", ".\n"), ("! ", "!\n"), ("? ", "?\n"), *((mark, mark + "\n") for mark in "。！？।؟")]
+#: Characters in a part of a long sentence, and how many of them choose where it ends.
+SHORTEST, LONGEST, CHOOSING = 128, 256, 8
 TABLES = 3
 #: Cells of one table in the fingerprint that is returned.
 CELLS = 8
@@ -49,9 +54,32 @@ class Digests:
         return Digests(np.repeat(np.arange(len(texts)), sizes), self.keys[at], len(texts))
 
 
+def cut_sentence(text: str) -> list[str]:
+    """Parts of a long sentence; where one ends depends on the text before it alone."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
+    ends = np.flatnonzero(shingles(codes, CHOOSING) % np.uint64(32) == 0) + CHOOSING
+    parts, at = [], 0
+    while len(text) - at > SHORTEST:
+        chosen = ends[np.searchsorted(ends, at + SHORTEST):][:1]
+        end = min([at + LONGEST, *chosen.tolist()])
+        parts.append(text[at:end])
+        at = end
+    return [*parts, text[at:]]
+
+
+def split_text(text: str) -> list[str]:
+    """The paragraphs of a text, cut into sentences and parts of long sentences."""
+    for mark, end in SENTENCE_ENDS:
+        text = text.replace(mark, end)
+    parts = text.split("\n")
+    if max(map(len, parts)) <= SHORTEST:
+        return parts
+    return [p for part in parts for p in (cut_sentence(part) if len(part) > SHORTEST else [part])]
+
+
 def paragraph_digests(texts: list[str]) -> Digests:
     """64-bit digests of the paragraphs of each text, without empty and repeated ones."""
-    parts = [text.replace(". ", ".\n").split("\n") for text in texts]
+    parts = [split_text(text) for text in texts]
     owner = np.repeat(np.arange(len(texts)), [len(p) for p in parts])
     every = np.array([p for own in parts for p in own], dtype=object)
     some = np.fromiter(map(bool, every), dtype=bool, count=len(every))

@@ -40,6 +40,18 @@ def test_large_differences_are_retried():
     assert np.allclose(likeness(paragraph_digests([left, ""]), paragraph_digests([right, ""])), [4000 / 9000, 1])
 
 
+def test_unchanged_half_is_recognised_without_full_stops():
+    rng = random.Random(5)
+    letters = "".join(rng.choice("abcdefgh ") for _ in range(4000))
+    for text in (letters, "WORD " * 400, "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(2000)),
+                 "".join(f"{i} 漢字。" for i in range(300)), "".join(f"BUY {i} NOW!! " for i in range(300))):
+        edited = text[:len(text) // 2] + "another text " * (len(text) // 26)
+        late = "x" + text  # an insertion moves all that follows
+        before = paragraph_digests([text])
+        assert likeness(before, paragraph_digests([edited]))[0] > 0.2
+        assert text.startswith("WORD") or likeness(before, paragraph_digests([late]))[0] > 0.5
+
+
 def test_one_row_no_rows_and_missing_ids(spark):
     docs = spark.createDataFrame([(None, "a\nb"), (None, "c")], "doc_id bigint, text string")
     assert edited_fingerprints(docs).count() == 2
