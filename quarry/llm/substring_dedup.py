@@ -7,8 +7,8 @@ symbols in their interior wherever they lie - in every task and document,
 without a dictionary to agree on.
 
 After ``ROUNDS`` rounds every passage of ``WINDOW`` words contains at least one
-symbol border whose surroundings lie inside the passage.  The smallest of these
-names is the passage's key.  Neighbouring passages mostly share a key, so one
+symbol border whose surroundings lie inside the passage.  The smallest hash of
+the words around such a border is the passage's key.  Neighbouring passages mostly share a key, so one
 row per key leaves a task instead of one per word.  Passages that meet under a
 key are verified by hashes of all their words, and every occurrence but the
 first is marked in a sparse bitmap of its document.
@@ -62,7 +62,7 @@ def name_round(names: np.ndarray, starts: np.ndarray, salt: int) -> tuple[np.nda
 
 
 def passage_keys(hashes: np.ndarray) -> np.ndarray:
-    """A key for each passage of ``WINDOW`` words: the smallest name among the symbol borders inside it."""
+    """A key for each passage of ``WINDOW`` words: the smallest hash of the words around a symbol border inside it."""
     names, starts = hashes, np.arange(len(hashes))
     for salt in range(1, ROUNDS + 1):
         names, starts = name_round(names, starts, salt)
