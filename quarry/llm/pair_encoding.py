@@ -20,8 +20,9 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,9 @@ from quarry.sources.tables import read_table
 
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_END = "</w>"
-#: Words whose ids a task keeps between slices.
-KEPT_WORDS = 500_000
+#: Text that a task encodes at once, and words whose ids it keeps for what follows.
+SLICE_BYTES = 2 << 20
+KEPT_WORDS = 200_000
 
 
 def byte_symbols() -> list[str]:
@@ -49,59 +51,39 @@ def byte_symbols() -> list[str]:
 
 @dataclass
 class Vocabulary:
-    """A word vocabulary: the text of its file and what follows from it."""
-
-    source: str
-    known: dict[str, int] = field(default_factory=dict, repr=False)
+    """What encoding and decoding need of a vocabulary file, small enough for every task."""
+
+    #: The text of every id; ids without a token are empty.
+    tokens: list[str]
+    #: Left, right and merged id of every rank.
+    rules: tuple[list[int], list[int], list[int]]
+    #: Ids of the bytes inside a word and of those that end one.
+    bytes_inside: np.ndarray
+    bytes_at_end: np.ndarray
+    special: dict[str, int]
+    #: The file's text rules in its own format.
+    text_rules: str
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
         with open(path, encoding="utf-8") as file:
-            vocabulary = cls(file.read())
-        pattern = vocabulary.parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        if pattern != WORD_PATTERN or vocabulary.parts["model"]["end_of_word_suffix"] != WORD_END:
+            parts = json.load(file)
+        model, cuts = parts["model"], parts["pre_tokenizer"].get("pretokenizers", [{}])[0].get("pattern")
+        if cuts != {"Regex": WORD_PATTERN} or model["end_of_word_suffix"] != WORD_END:
             raise ValueError(f"{path} cuts words by other rules")
-        return vocabulary
-
-    def __getstate__(self) -> dict:
-        return {"source": self.source, "known": {}}
-
-    @cached_property
-    def parts(self) -> dict:
-        return json.loads(self.source)
-
-    @cached_property
-    def tokens(self) -> np.ndarray:
-        """The text of every id; ids without a token are empty."""
-        own = self.parts["model"]["vocab"] | {t["content"]: t["id"] for t in self.parts["added_tokens"]}
-        out = np.full(max(own.values()) + 1, "", dtype=object)
-        out[list(own.values())] = list(own)
-        return out
-
-    @cached_property
-    def rules(self) -> tuple[list[int], list[int], list[int]]:
-        """Left, right and merged id of every rank."""
-        ids = self.parts["model"]["vocab"]
-        merges = [m.split(" ") if isinstance(m, str) else m for m in self.parts["model"]["merges"]]
-        return [ids[a] for a, _ in merges], [ids[b] for _, b in merges], [ids[a + b] for a, b in merges]
+        ids, special = model["vocab"], {t["content"]: t["id"] for t in parts["added_tokens"]}
+        tokens = [""] * (max([*ids.values(), *special.values()]) + 1)
+        for token, number in (ids | special).items():
+            tokens[number] = token
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        return cls(tokens, ([ids[a] for a, _ in merges], [ids[b] for _, b in merges], [ids[a + b] for a, b in merges]),
+                   np.array([ids[s] for s in byte_symbols()]), np.array([ids[s + WORD_END] for s in byte_symbols()]),
+                   special, json.dumps(parts | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}))
 
     @cached_property
     def ranks(self) -> dict[int, int]:
         """The rank of every mergeable pair, keyed by left id * 2^32 + right id."""
-        left, right, _ = self.rules
-        return {a << 32 | b: rank for rank, (a, b) in enumerate(zip(left, right))}
-
-    @cached_property
-    def bytes_inside(self) -> np.ndarray:
-        return np.array([self.parts["model"]["vocab"][s] for s in byte_symbols()])
-
-    @cached_property
-    def bytes_at_end(self) -> np.ndarray:
-        return np.array([self.parts["model"]["vocab"][s + WORD_END] for s in byte_symbols()])
-
-    @cached_property
-    def special(self) -> dict[str, int]:
-        return {t["content"]: t["id"] for t in self.parts["added_tokens"]}
+        return {a << 32 | b: rank for rank, (a, b) in enumerate(zip(*self.rules[:2]))}
 
     @cached_property
     def _patterns(self) -> tuple:
@@ -110,8 +92,8 @@ class Vocabulary:
                 regex.compile(WORD_PATTERN.replace(r"\s", r"\p{White_Space}")))
 
     @cached_property
-    def _tables(self) -> Tokenizer:
-        return Tokenizer.from_str(self.source)
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_str(self.text_rules)
 
     def words(self, text: str) -> list[str]:
         """The words and special tokens of a text, in order."""
@@ -128,12 +110,14 @@ class Vocabulary:
         if text.isascii():
             return pattern.findall(text.lower())
         if any(unicodedata.category(c) == "Cn" for c in set(text)):  # newer than Python's tables of characters
-            text = self._tables.normalizer.normalize_str(text)
-            return [text[a:b] for _, (a, b) in self._tables.pre_tokenizer.pre_tokenize_str(text)]
+            text = self._library.normalizer.normalize_str(text)
+            return [text[a:b] for _, (a, b) in self._library.pre_tokenizer.pre_tokenize_str(text)]
         return pattern.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of every word."""
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each word has."""
+        if not words:
+            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         raw = [w.encode() for w in words]
         ends = np.cumsum([len(w) for w in raw])
         data = np.frombuffer(b"".join(raw), dtype=np.uint8)
@@ -141,7 +125,15 @@ class Vocabulary:
         symbols[ends - 1] = self.bytes_at_end[data[ends - 1]]
         merged = merge_pairs(symbols, ends, self.ranks, self.rules)
         alive = merged >= 0
-        return np.split(merged[alive], np.cumsum(alive)[ends - 1][:-1])
+        return merged[alive], np.diff(np.cumsum(alive)[ends - 1], prepend=0)
+
+
+class WordNumbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
 
 
 def merge_pairs(symbols: np.ndarray, ends: np.ndarray, ranks: dict[int, int],
@@ -168,29 +160,43 @@ def merge_pairs(symbols: np.ndarray, ends: np.ndarray, ranks: dict[int, int],
     after[ends - 1] = -1
     symbols, before, after = symbols.tolist(), before.tolist(), after.tolist()
     while active:
-        now = active[0]
-        places = positions[now]
-        if not places:
-            heapq.heappop(active)
-            del positions[now]
-            continue
-        here = heapq.heappop(places)
-        there = after[here]
-        if there < 0 or symbols[here] != left[now] or symbols[there] != right[now]:
-            continue  # one of the two went into another symbol
-        symbols[here], symbols[there] = whole[now], -1
-        follower = after[here] = after[there]
-        if follower >= 0:
-            before[follower] = here
-        for first, second in ((before[here], here), (here, follower)):
-            if first >= 0 and second >= 0:
-                new = ranks.get(symbols[first] << 32 | symbols[second])
-                if new is None:
-                    continue
-                if new not in positions:
-                    positions[new] = []
-                    heapq.heappush(active, new)
-                heapq.heappush(positions[new], first)
+        now = heapq.heappop(active)
+        places = positions.pop(now)
+        places.sort()
+        first, second, merged = left[now], right[now], whole[now]
+        for number, here in enumerate(places, 1):
+            there = after[here]
+            if symbols[here] != first or there < 0 or symbols[there] != second:
+                continue  # one of the two went into another symbol
+            symbols[here], symbols[there] = merged, -1
+            follower, lowest = after[there], now + 1
+            after[here] = follower
+            if follower >= 0:
+                before[follower] = here
+                new = ranks.get(merged << 32 | symbols[follower])
+                if new is not None:
+                    lowest = new
+                    if new in positions:
+                        positions[new].append(here)
+                    else:
+                        positions[new] = [here]
+                        heapq.heappush(active, new)
+            previous = before[here]
+            if previous >= 0:
+                new = ranks.get(symbols[previous] << 32 | merged)
+                if new is not None:
+                    lowest = min(lowest, new)
+                    if new in positions:
+                        positions[new].append(previous)
+                    else:
+                        positions[new] = [previous]
+                        heapq.heappush(active, new)
+            if lowest <= now:  # the new pair goes first; what is left of this one waits
+                if now not in positions:
+                    positions[now] = []
+                    heapq.heappush(active, now)
+                positions[now] += places[number:]
+                break
     return np.array(symbols, dtype=np.int64)
 
 
@@ -203,26 +209,22 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        known = {word: np.array([id]) for word, id in own.special.items()}
-        for batch in slices(batches):
-            texts = [own.words(text) if text else [] for text in batch.column("text").to_pylist()]
-            numbers = {word: i for i, word in enumerate(dict.fromkeys(w for words in texts for w in words))}
-            new = [word for word in numbers if word not in known]
-            if new:
-                known.update(zip(new, own.encode_words(new)))
-            ids = [known[word] for word in numbers]
-            flat, counts = np.concatenate([*ids, np.zeros(0, np.int64)]).astype("<u4"), np.array([*map(len, ids), 0])
+        own, numbers = shared.value, WordNumbers()
+        for batch in slices(batches, limit=SLICE_BYTES):
+            if not numbers or len(numbers) > KEPT_WORDS:
+                numbers = WordNumbers({word: i for i, word in enumerate(own.special)})
+                flat, counts = np.array(list(own.special.values()), dtype=np.int64), np.ones(len(numbers), dtype=np.int64)
+            texts = [np.fromiter(map(numbers.__getitem__, own.words(text.as_py() or "")), dtype=np.int32)
+                     for text in batch.column("text")]
+            ids, more = own.encode_words(list(islice(numbers, len(counts), None)))
+            flat, counts = np.append(flat, ids), np.append(counts, more)
             starts = np.cumsum(counts) - counts
             out = []
             for words in texts:
-                at = np.fromiter(map(numbers.__getitem__, words), dtype=np.int64, count=len(words))
-                sizes = counts[at]
-                total = np.cumsum(sizes)
-                out.append(flat[np.repeat(starts[at] - total + sizes, sizes) + np.arange(sizes.sum())].tobytes())
+                sizes = counts[words]
+                skipped = np.repeat(starts[words] - np.cumsum(sizes) + sizes, sizes)
+                out.append(flat[skipped + np.arange(len(skipped))].astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, pa.binary())], ["doc_id", "ids"])
-            if len(known) > KEPT_WORDS:
-                known = {word: np.array([id]) for word, id in own.special.items()}
 
     return docs.select("doc_id", "text").mapInArrow(
         encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
@@ -238,17 +240,12 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     columns = [c for c in encoded.columns if c != "decoded"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = shared.value.tokens
-        missing = (tokens == "").any()
-        for batch in batches:
+        tokens = np.array(shared.value.tokens, dtype=object)
+        for batch in slices(batches, "ids", SLICE_BYTES):
             texts = []
             for data in batch.column("ids"):
-                if data.is_valid:
-                    ids = np.frombuffer(data.as_buffer(), dtype="<u4")
-                    own = tokens[ids[ids < len(tokens)]]
-                    texts.append(" ".join(own[own != ""] if missing else own))
-                else:
-                    texts.append(None)
+                ids = np.frombuffer(data.as_buffer() or b"", dtype="<u4")
+                texts.append(" ".join(filter(None, tokens[ids[ids < len(tokens)]])) if data.is_valid else None)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(texts, pa.string())],
                                              [*columns, "decoded"])
 

@@ -61,6 +61,7 @@ def odd_texts():
 
 def test_equals_the_library_and_round_trip(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(pair_encoding, "KEPT_WORDS", 50)
+    monkeypatch.setattr(pair_encoding, "SLICE_BYTES", 2000)
     library = Tokenizer.from_file(PATH)
     texts = odd_texts()
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, ids string")
@@ -81,7 +82,7 @@ def test_ids_without_tokens_and_null(spark, vocabulary):
 
 
 def test_other_vocabulary_is_refused():
-    with pytest.raises((ValueError, KeyError)):
+    with pytest.raises(ValueError):
         pair_encoding.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
