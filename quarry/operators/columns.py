@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import (ByteType, DecimalType, DoubleType, FloatType, IntegerType, LongType,
-                               NumericType, ShortType, StringType)
+                               NumericType, ShortType, StringType, StructType)
 
 from quarry.operators._util import as_list, col
 
@@ -133,3 +133,17 @@ def replace_values(df: DataFrame, column: str, mapping: Mapping[str, str]) -> Da
     for old, new in mapping.items():
         expr = F.when(c == F.lit(old), F.lit(new)).otherwise(expr)
     return df.withColumn(column, expr)
+
+
+def flatten_structs(df: DataFrame) -> DataFrame:
+    """Replace every struct column by its fields, at any depth.
+
+    A field keeps its own name; two fields with one name fail the job.  Lists and maps
+    stay as they are.
+    """
+    while any(isinstance(f.dataType, StructType) for f in df.schema):
+        df = df.select(*[F.col(f"`{f.name}`.*") if isinstance(f.dataType, StructType) else col(f.name) for f in df.schema])
+        twice = {c for c in df.columns if df.columns.count(c) > 1}
+        if twice:
+            raise ValueError(f"several fields are named {sorted(twice)}")
+    return df

@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from quarry.functions.labels import not_equal_or_missing
 from quarry.operators._util import with_row
 from quarry.operators.cleaning import nan_to_null
-from quarry.operators.columns import normalize_column_names, replace_values
+from quarry.operators.columns import flatten_structs, normalize_column_names, replace_values
+from quarry.operators.nearby import pairs_with_earlier
 from quarry.operators.ordering import top_k
 from quarry.operators.reshape import crosstab, crosstab_percent
 from quarry.operators.stats import correlation_matrix
 from quarry.operators.windows import first_per_key, top_shares_by_cohort
 from quarry.plans._io import table
+from quarry.sources.csv import cast_to_types, column_types, read_csv
+from quarry.sources.tables import saved, table_path, write_table
 
 DRIVER = "Водитель"  # driver
 UNHURT = "Не пострадал"  # not hurt
@@ -277,6 +280,67 @@ GROUP BY from_years, to_years
 """
 
 
+def repeat_places(accidents: DataFrame, metres: float = 500, days: int = 365) -> DataFrame:
+    """Accidents that happened close to earlier ones, to find dangerous places.
+
+    One row per accident with at least one other at most ``metres`` away in the
+    ``days`` before it: how many there are, how many of them have its category, and
+    how far the nearest is.  Accidents without a real position or time are left out.
+    """
+    at = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"),
+                          F.try_to_timestamp("datetime", F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("timestamp_ntz"))
+    events = accidents.select("id", "category", "lat", "lon", at.alias("at")).where(
+        F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180) & F.col("at").isNotNull())
+    pairs = pairs_with_earlier(events, metres, days * 86_400)
+    return pairs.groupBy("id").agg(
+        F.count("*").alias("earlier"),
+        F.count_if(F.col("earlier_category").eqNullSafe(F.col("category"))).alias("earlier_same_category"),
+        F.min("metres").alias("nearest_m"))
+
+
+ACCIDENT_REPEAT_PLACES_SQL = """
+WITH a AS (SELECT id, category, radians(lat) AS lat, radians(lon) AS lon, try_cast(datetime AS TIMESTAMP) AS at
+           FROM road_accidents WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+pairs AS (SELECT a.id, a.category = b.category AS same,
+                 2 * 6371008.8 * asin(sqrt(sin((a.lat - b.lat) / 2) ** 2
+                                           + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2)) AS metres
+          FROM a JOIN a b ON b.at < a.at AND b.at >= a.at - INTERVAL 365 DAY AND abs(a.lat - b.lat) < 0.0001)
+SELECT id, count(*) AS earlier, count(*) FILTER (WHERE same) AS earlier_same_category, min(metres) AS nearest_m
+FROM pairs WHERE metres <= 500 GROUP BY id
+"""
+
+
+def flatten_export(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accidents and the participants of a nested accident export.
+
+    A record has ``id``, ``geometry`` and ``properties``; records with one ``id`` are
+    copies and count once.  Every field of ``geometry`` and ``properties``, at any
+    depth, is a column of the accidents.  The list ``properties.participants`` gives
+    one row per element instead, with its place in the list as ``participant_seq``.
+    An accident without participants stays among the accidents.
+    """
+    once = records.dropDuplicates(["id"])
+    rest = [f"properties.`{f.name}`" for f in records.schema["properties"].dataType if f.name != "participants"]
+    accidents = flatten_structs(once.select("id", "geometry.*", *rest))
+    people = once.select("id", F.posexplode("properties.participants").alias("at", "person"))
+    return accidents, people.select("id", (F.col("at") + 1).cast("long").alias("participant_seq"), "person.*")
+
+
+def ingest_export(records: DataFrame, out_dir: str) -> DataFrame:
+    """Write the tables ``accidents`` and ``participants`` under ``out_dir`` and return the participants."""
+    accidents, participants = flatten_export(saved(records.dropDuplicates(["id"]), "accident-records"))
+    write_table(accidents, table_path(out_dir, "accidents"))
+    return records.sparkSession.read.parquet(write_table(participants, table_path(out_dir, "participants")))
+
+
+def ingest_typed_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Write accident CSV files of unknown types as the typed table ``accidents`` and return its column types."""
+    text = read_csv(spark, csv_dir)
+    types = column_types(text)
+    write_table(cast_to_types(text, types), table_path(out_dir, "accidents"))
+    return types
+
+
 def _acc(spark, d):
     return table(spark, d, "road_accidents")
 
@@ -319,3 +383,7 @@ def accident_size_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accident_driver_experience_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return driver_experience(_par(spark, data_dir))
+
+
+def accident_repeat_places_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeat_places(_acc(spark, data_dir))

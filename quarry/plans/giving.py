@@ -106,5 +106,49 @@ FROM months m LEFT JOIN told t ON t.month = m.month GROUP BY m.month
 """
 
 
+def giving_seasonality(payments: DataFrame) -> DataFrame:
+    """How strongly the number of active donors depends on the season, apart from long-term growth.
+
+    A month's active donors are compared with their trend, the centred mean of twelve
+    months: the month, five on either side and half of the sixth ones.  The mean ratio of
+    each calendar month, scaled so that the indices average 1, is its seasonal index:
+    1.2 means a fifth more donors than the trend.  Always twelve rows; months without
+    enough history have NULL.  Copies of a payment count once; payments without a donor
+    or a date, or not above 0, are left out.
+    """
+    active = payments.where("donor_id IS NOT NULL AND paid_at IS NOT NULL AND amount > 0").groupBy(
+        month_start("paid_at").alias("at")).agg(F.count_distinct("donor_id").alias("active"))
+    ends = active.agg(F.min("at").alias("low"), F.max("at").alias("high")).where("low IS NOT NULL")
+    calendar = ends.select(F.explode(F.sequence("low", "high", F.expr("INTERVAL 1 MONTH"))).alias("at"))
+    order = Window.orderBy("at")  # one row per month
+    around = lambda months: F.sum("active").over(order.rowsBetween(-months, months))
+    months = calendar.join(active, "at", "left").na.fill(0, ["active"]).withColumns({
+        "trend": (around(5) + around(6)) / 24, "span": F.count("*").over(order.rowsBetween(-6, 6))})
+    ratio = F.when((F.col("span") == 13) & (F.col("trend") > 0), F.col("active") / F.col("trend"))
+    means = months.groupBy(F.month("at").alias("month")).agg(F.count(ratio).alias("years"), F.avg(ratio).alias("mean_ratio"))
+    year = payments.sparkSession.range(1, 13).select(F.col("id").cast("int").alias("month"))
+    return year.join(means, "month", "left").select(
+        "month", F.coalesce("years", F.lit(0)).alias("years"), "mean_ratio",
+        (F.col("mean_ratio") / F.avg("mean_ratio").over(Window.partitionBy())).alias("seasonal_index"))
+
+
+GIVING_SEASONALITY_SQL = """
+WITH paid AS (SELECT DISTINCT donor_id, CAST(date_trunc('month', paid_at) AS DATE) AS month FROM giving_payments
+              WHERE donor_id IS NOT NULL AND paid_at IS NOT NULL AND amount > 0),
+m AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM paid),
+a AS (SELECT m.month, (SELECT count(*) FROM paid p WHERE p.month = m.month) AS active FROM m),
+r AS (SELECT a.month, a.active / nullif(sum(b.active * CASE WHEN abs(datediff('month', a.month, b.month)) = 6
+                                                            THEN 0.5 ELSE 1 END) / 12, 0) AS ratio
+      FROM a JOIN a b ON abs(datediff('month', a.month, b.month)) <= 6 GROUP BY a.month, a.active HAVING count(*) = 13),
+y AS (SELECT CAST(s.month AS INTEGER) AS month, count(ratio) AS years, avg(ratio) AS mean_ratio
+      FROM generate_series(1, 12) s(month) LEFT JOIN r ON month(r.month) = s.month GROUP BY s.month)
+SELECT month, years, mean_ratio, mean_ratio / (SELECT avg(mean_ratio) FROM y) AS seasonal_index FROM y
+"""
+
+
+def giving_seasonality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return giving_seasonality(table(spark, data_dir, "giving_payments"))
+
+
 def giving_donor_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return giving_donor_flow(table(spark, data_dir, "giving_payments"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from quarry.functions.dates import month_start
 from quarry.functions.text import strip_text
 from quarry.operators._util import attach
 from quarry.operators.quantiles import group_quantiles
@@ -160,6 +161,67 @@ FROM c
 """
 
 
+def support_waiting_times(tickets: DataFrame, as_of: str = "2024-07-01 00:00:00") -> DataFrame:
+    """How long users wait for a first reply and for a solution, per month of creation and channel.
+
+    Tickets that still wait at ``as_of`` count too: dropping them would make the times
+    look shorter.  The share still waiting after a time t is the product, over all
+    waits up to t that ended, of the share of tickets at that point which went on
+    waiting (Kaplan-Meier).  ``median_minutes`` and ``p90_minutes`` are the shortest
+    waits after which at most half and a tenth still wait; NULL if that is never seen.
+    Copies of a ticket count once; a reply or solution before the ticket was created,
+    or after ``as_of``, has not happened.
+    """
+    end = F.lit(as_of).cast(tickets.schema["created_at"].dataType)
+    channel = F.lower(strip_text("channel"))
+    events = F.array(*[F.struct(F.lit(name).alias("event"), F.col(c).alias("at"))
+                       for name, c in (("reply", "first_reply_at"), ("solution", "resolved_at"))])
+    done = F.coalesce(F.col("at").between(F.col("created_at"), end), F.lit(False))
+    group = ["month", "channel", "event"]
+    waits = (tickets.where(F.col("created_at") < end).dropDuplicates(["ticket_id"])
+             .select("created_at", F.when(channel != "", channel).otherwise(F.lit("unknown")).alias("channel"),
+                     F.inline(events))
+             .select(month_start("created_at").cast("date").alias("month"), "channel", "event", done.alias("done"),
+                     F.timestamp_diff("MICROSECOND", F.col("created_at"), F.when(done, F.col("at")).otherwise(end)).alias("wait"))
+             .groupBy(*group, "wait").agg(F.count("*").alias("left"), F.count_if("done").alias("done")))
+    # One row per distinct wait from here on.
+    longer = Window.partitionBy(*group).orderBy(F.desc("wait")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(*group).orderBy("wait").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stay = 1 - F.col("done") / F.col("waiting")
+    shares = waits.withColumn("waiting", F.sum("left").over(longer)).withColumns({
+        "over": F.max(stay == 0).over(so_far), "log_share": F.sum(F.when(stay > 0, F.log(stay))).over(so_far)}).withColumn(
+        "share", F.when(F.col("over"), 0.0).otherwise(F.exp(F.coalesce("log_share", F.lit(0.0)))))
+    quantile = lambda share: F.min(F.when(F.col("share") <= share + 1e-9, F.col("wait"))) / 60e6
+    return shares.groupBy(*group).agg(
+        F.sum("left").alias("tickets"), F.sum("done").alias("done"), quantile(0.5).alias("median_minutes"),
+        quantile(0.1).alias("p90_minutes"))
+
+
+SUPPORT_WAITING_TIMES_SQL = r"""
+WITH t AS (SELECT DISTINCT ticket_id, created_at, first_reply_at, resolved_at,
+                  coalesce(nullif(lower(regexp_replace(channel, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), ''), 'unknown') AS channel
+           FROM support_tickets WHERE created_at < TIMESTAMP '2024-07-01'),
+e AS (SELECT *, 'reply' AS event, first_reply_at AS over_at FROM t UNION ALL SELECT *, 'solution', resolved_at FROM t),
+w AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, channel, event,
+             coalesce(over_at BETWEEN created_at AND TIMESTAMP '2024-07-01', false) AS done,
+             date_diff('microsecond', created_at,
+                       CASE WHEN over_at BETWEEN created_at AND TIMESTAMP '2024-07-01' THEN over_at
+                            ELSE TIMESTAMP '2024-07-01' END) / 60e6 AS wait FROM e),
+g AS (SELECT month, channel, event, wait, count(*) AS here, count(*) FILTER (WHERE done) AS done FROM w GROUP BY ALL),
+s AS (SELECT a.month, a.channel, a.event, a.wait, a.here, a.done,
+             1 - a.done / (SELECT sum(here) FROM g b WHERE (b.month, b.channel, b.event) = (a.month, a.channel, a.event)
+                           AND b.wait >= a.wait) AS stay FROM g a),
+p AS (SELECT *, product(stay) OVER (PARTITION BY month, channel, event ORDER BY wait) AS share FROM s)
+SELECT month, channel, event, sum(here)::BIGINT AS tickets, sum(done)::BIGINT AS done,
+       min(wait) FILTER (WHERE share <= 0.5 + 1e-9) AS median_minutes, min(wait) FILTER (WHERE share <= 0.1 + 1e-9) AS p90_minutes
+FROM p GROUP BY month, channel, event
+"""
+
+
+def support_waiting_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return support_waiting_times(table(spark, data_dir, "support_tickets"))
+
+
 def support_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return support_backlog(table(spark, data_dir, "support_tickets"))
 

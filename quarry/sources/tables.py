@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import shared_dir
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``data_dir``."""
@@ -37,3 +40,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    For a step that several later ones use, or that ends an iteration: it is
+    computed once, survives lost executors and cuts the lineage.  Each call takes
+    a new folder, which stays until the shared folder is emptied.
+    """
+    path = write_table(df, shared_dir(df.sparkSession, "steps", f"{name}-{uuid.uuid4().hex}"))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
