@@ -110,3 +110,9 @@ def test_return_ratio_edges(spark):
     den = spark.createDataFrame([(1, 0.0), (2, 0.0), (4, 1.0)], "year int, seed double")
     out = {r[0]: r[1] for r in aligned_ratio(num, den, "year", ["seed"]).collect()}
     assert out[1] == 0.0 and out[2] > 1e60 and out[3] is None and out[4] is None
+
+
+def test_nested_quantiles_do_not_repeat_the_input(spark):
+    """The round trend nests two quantile steps; its plan reads written counts instead of rebuilding them."""
+    plan = f.funding_round_trend_job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") <= 6
