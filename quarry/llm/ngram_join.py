@@ -113,11 +113,12 @@ def frequency_classes(docs: DataFrame) -> np.ndarray:
     """
     parts = (docs.select("text").mapInArrow(_cell_counts, "slice int, counts binary").repartition("slice")
              .mapInArrow(_summed_counts, "slice int, counts binary").collect())
-    counts = np.zeros((1 << CELL_BITS) // SLICE_CELLS * SLICE_CELLS, dtype=np.uint64).reshape(-1, SLICE_CELLS)
+    usual = 32 + 2 * sum(int(np.frombuffer(part.counts, dtype=np.uint64).sum()) for part in parts) / (1 << CELL_BITS)
+    classes = np.zeros(((1 << CELL_BITS) // SLICE_CELLS, SLICE_CELLS), dtype=np.uint8)
     for part in parts:
-        counts[part.slice] = np.frombuffer(part.counts, dtype=np.uint64)
-    usual = 32 + 2 * counts.mean()
-    return np.ceil(np.log2(np.maximum(counts.ravel() / usual, 1))).astype(np.uint8)
+        counts = np.frombuffer(part.counts, dtype=np.uint64)
+        classes[part.slice] = np.ceil(np.log2(np.maximum(counts / usual, 1)))
+    return classes.ravel()
 
 
 def index_keys(tokens: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -309,7 +310,7 @@ def _gathered(by_key: DataFrame, members: DataFrame) -> DataFrame:
 def _links_between(met: DataFrame, labels: DataFrame, families: DataFrame, sets: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect all similar sets which meet and are in different components."""
     placed = (met.join(labels.withColumnRenamed("node", "digest"), "digest", "left")
-              .select("key", "digest", "size", F.coalesce("label", "digest").alias("label")))
+              .select("key", "digest", "size", "needed", F.coalesce("label", "digest").alias("label")))
     placed = written(_shared(placed, "label"), "open-keys")
     members = placed.select("digest", "size", "label").distinct().join(families, "digest", "left").withColumn(
         "family", F.coalesce("family", "digest"))
@@ -318,11 +319,11 @@ def _links_between(met: DataFrame, labels: DataFrame, families: DataFrame, sets:
     members = members.join(large.withColumn("own", F.xxhash64("family", "label")), ["family", "label"], "left").select(
         "digest", "size", "label", F.coalesce("own", "family").alias("family"))
     members = written(members, "open-sets")
-    by_key = written(placed.select("key", "digest").join(members.select("digest", "family"), "digest").select(
-        "key", "family").distinct(), "family-keys")
+    by_key = written(placed.select("key", "digest", "needed").join(members.select("digest", "family"), "digest").groupBy(
+        "key", "family").agg(F.min("needed").alias("needed")), "family-keys")
     gathered = written(_gathered(by_key, members), "gathered")
     gather = F.coalesce("gathered", "family").alias("family")
-    by_key = by_key.join(gathered, "family", "left").select("key", gather).distinct()
+    by_key = by_key.join(gathered, "family", "left").groupBy("key", gather).agg(F.min("needed").alias("needed"))
     members = members.join(gathered, "family", "left").select("digest", "size", "label", gather)
     blocks = members.groupBy("family").agg(_blocks(F.count("*"), F.sum("size")).alias("blocks"),
                                            (F.min("label") == F.max("label")).alias("alone"))
@@ -330,8 +331,12 @@ def _links_between(met: DataFrame, labels: DataFrame, families: DataFrame, sets:
                       "members")
 
     other = [F.col(c).alias(f"{c}_b") for c in ("family", "blocks")]
-    meet = (by_key.join(by_key.select("key", other[0]), "key").where("family < family_b").select("family", "family_b")
-            .distinct().union(blocks.where("NOT alone").select("family", "family")))
+    # Families share all the keys that two of their sets share, each with the least mark of any set that has it.
+    both = by_key.join(by_key.select("key", other[0], F.col("needed").alias("needed_b")), "key").where("family < family_b")
+    least = F.greatest(F.min("needed"), F.min("needed_b"))
+    meet = (both.groupBy("family", "family_b").agg(
+        ((F.min(F.least("needed", "needed_b")) == 0) | (F.count("*") >= least)).alias("enough")).where("enough")
+        .select("family", "family_b").union(blocks.where("NOT alone").select("family", "family")))
     squares = (meet.join(blocks.select("family", "blocks"), "family").join(blocks.select(*other), "family_b")
                .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .withColumn("block_b", F.explode(F.sequence(F.lit(0), F.col("blocks_b") - 1)))
@@ -361,7 +366,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = spark.sparkContext.broadcast(frequency_classes(known))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int | None] = set()  # a task indexes equal sets once
         for _, sets in _sets(batches):
+            sets = [s for s in sets if (digest := _digest(s)) not in seen and not seen.add(digest)]
             found = [index_keys(s, classes.value) for s in sets]
             sizes = [len(keys) for keys, _ in found]
             yield pa.RecordBatch.from_arrays(

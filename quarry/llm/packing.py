@@ -12,7 +12,9 @@ where the window ends, and its rest waits for a later one.
 The order comes from the whole text of the remainders.  Their BM25 vectors are
 projected on the main directions of a sample, which are its topics, and a tree
 that parts the projected sample group by group puts each remainder into a leaf.
-The tree grows with the number of documents, so leaves stay smaller than a shard.
+The sample has a fixed size and is learned from in one task.  In a leaf that holds
+more than a shard, remainders are ordered by the side of the sample's median on
+which they lie along each direction, so leaves part further without a larger tree.
 Documents without any common topic have neighbours everywhere, and only part of
 those share their shard.
 
@@ -24,6 +26,7 @@ from __future__ import annotations
 
 import base64
 import os
+import pickle
 import zlib
 from collections.abc import Iterator
 
@@ -39,14 +42,19 @@ from quarry.sources.tables import read_table
 
 #: How the byte-level vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A text that spells this out gets its id.
+SPECIAL = "<|endoftext|>"
 WINDOW = 1024
 SHARD_DOCS = 2048
 #: Query terms of a seed.
 QUERY_TERMS = 12
 END_ID = 0
-#: Directions that remainders are compared by, and the remainders they are drawn from.
+#: Directions that remainders are compared by, the remainders they are drawn from, and those that the tree parts.
 DIRECTIONS = 128
 TOPIC_SAMPLE = 4096
+TREE_SAMPLE = 8192
+#: Directions that order the remainders of a leaf.
+LEAF_DIRECTIONS = 31
 #: Leaves of the tree in a shard, and sampled remainders in a leaf.
 SHARD_LEAVES = 4
 LEAF_SAMPLE = 8
@@ -62,7 +70,9 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 def build_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    """The encoding of a rank file, with its one special token on the first free id."""
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={SPECIAL: max(ranks.values()) + 1})
 
 
 def _crc(ids: np.ndarray) -> int:
@@ -79,7 +89,7 @@ def cut_windows(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in slices(batches):
             rows = []
             for number, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.array([*encoding.encode_ordinary(text or ""), END_ID], dtype=np.uint32)
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_ID], dtype=np.uint32)
                 for start in range(0, len(ids), WINDOW):
                     piece = ids[start:start + WINDOW]
                     full = len(piece) == WINDOW
@@ -194,31 +204,43 @@ def _token_ids(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(ids.as_buffer(), dtype=np.uint16) for ids in column]
 
 
-def by_topic(rests: DataFrame, weights: np.ndarray, count: int) -> DataFrame:
-    """``rests`` with the column ``topic``: related remainders have the same or near numbers."""
-    spark = rests.sparkSession
+class Topics:
+    """What a sample of remainders teaches about their order."""
 
-    def sample(size: int) -> DataFrame:
-        return rests.where(F.rand(1) < size / max(count, 1)).select("ids")
+    def __init__(self, ids: list[np.ndarray], weights: np.ndarray, leaves: int):
+        self.weights = weights
+        self.directions = main_directions(ids[:TOPIC_SAMPLE], weights).astype(np.float16)
+        places = project(ids, weights, self.directions)
+        self.middle = np.median(places, axis=0)[:LEAF_DIRECTIONS] if len(places) else np.zeros(LEAF_DIRECTIONS)
+        self.tree = TopicTree(places, max(len(ids) // leaves, LEAF_SAMPLE))
 
-    size = max(LEAF_SAMPLE * SHARD_LEAVES * count // SHARD_DOCS, TOPIC_SAMPLE)
-    directions = main_directions(_token_ids(sample(TOPIC_SAMPLE).toArrow().column("ids")), weights)
-    shared = spark.sparkContext.broadcast((weights, directions))
+    def numbers(self, ids: list[np.ndarray]) -> np.ndarray:
+        """A number for each remainder; related ones have the same or near numbers."""
+        places = project(ids, self.weights, self.directions)
+        sides = (places[:, :LEAF_DIRECTIONS] > self.middle) @ (1 << np.arange(LEAF_DIRECTIONS)[::-1])
+        return (self.tree.leaves(places) << LEAF_DIRECTIONS) | sides
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = project(_token_ids(batch.column("ids")), *shared.value)
-            yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in places], pa.binary())], ["place"])
 
-    seen = sample(size).mapInArrow(place, "place binary").toArrow()
-    points = np.frombuffer(b"".join(seen.column("place").to_pylist()), dtype=np.float32).reshape(-1, DIRECTIONS)
-    leaf = max(len(points) * SHARD_DOCS // (SHARD_LEAVES * max(count, 1)), 1)
-    tree = spark.sparkContext.broadcast(TopicTree(points, leaf))
+def by_topic(rests: DataFrame, weights: np.ndarray, count: int) -> DataFrame:
+    """``rests`` with the column ``topic``: related remainders have the same or near numbers."""
+    context = rests.sparkSession.sparkContext
+    idf, leaves = context.broadcast(weights), max(SHARD_LEAVES * count // SHARD_DOCS, 1)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = [own for batch in batches for own in _token_ids(batch.column("ids"))]
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(Topics(ids, idf.value, leaves))], pa.binary())], ["topics"])
+
+    sample = rests.where(F.rand(1) < TREE_SAMPLE / max(count, 1)).select("ids").repartition(1)
+    learned = sample.mapInArrow(learn, "topics binary").first()
+    if learned is None:  # no remainders at all
+        return rests.withColumn("topic", F.lit(0).cast("long"))
+    topics = context.broadcast(bytes(learned.topics))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = pickle.loads(topics.value)
         for batch in batches:
-            leaves = tree.value.leaves(project(_token_ids(batch.column("ids")), *shared.value))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.int64())], [*batch.schema.names, "topic"])
+            numbers = own.numbers(_token_ids(batch.column("ids")))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers, pa.int64())], [*batch.schema.names, "topic"])
 
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rests.schema)
     return rests.mapInArrow(route, f"{columns}, topic bigint")

@@ -74,7 +74,7 @@ def lay_out(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         docs_type = None
         for batch in slices(batches):
             docs_type = batch.schema.field("doc_id").type
-            ids = [np.array([*encoding.encode_ordinary(t or ""), END_ID], dtype=np.uint16)
+            ids = [np.array([*encoding.encode(t or "", allowed_special="all"), END_ID], dtype=np.uint16)
                    for t in batch.column("text").to_pylist()]
             every = np.concatenate([rest, *ids])
             begin = len(rest) + np.append(0, np.cumsum([len(i) for i in ids]))

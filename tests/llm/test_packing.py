@@ -37,7 +37,8 @@ def check(rows, docs):
 def test_round_trip(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_DOCS", 50)
     frame = read_table(spark, data_dir("sf0.01"), "documents").select("doc_id", "text")
-    odd = [(-1, None), (-2, ""), (-3, "  a  b \n\n c  d's 12 %%"), (-4, "x" * 5000), (-5, "漢字 𝄞")]
+    odd = [(-1, None), (-2, ""), (-3, "  a  b \n\n c  d's 12 %%"), (-4, "x" * 5000), (-5, "漢字 𝄞"),
+           (-6, "ends <|endoftext|> and<|endoftext|>")]
     frame = frame.union(spark.createDataFrame(odd, "doc_id bigint, text string")).repartition(3)
     ranks = packing.load_ranks(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
     sequences = check(packing.pack(frame, ranks).collect(), [tuple(r) for r in frame.collect()])
