@@ -13,6 +13,7 @@ round before finds bad (at least its worst one).
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -181,7 +182,8 @@ def fit_lines(lines: Lines, good: np.ndarray, rounds: int = 3, steps: int = 150,
 def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000) -> QualityModel:
     """Fit on at most ``max_rows`` labelled texts outside the held-out part (``labels.quality``).
 
-    Only the features of their lines reach the driver.
+    The features of their lines meet in one task, which fits the model; only its
+    weights reach the driver.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,13 +196,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000) -> Qu
                                               pa.array(sizes, pa.binary())], ["doc_id", "label", "features", "lengths"])
 
     sample = training_sample(docs, labels, "quality", max_rows).withColumn("doc_id", F.col("doc_id").cast("long"))
-    rows = sorted(sample.select("doc_id", "label", "text").mapInArrow(
-        read, "doc_id bigint, label int, features binary, lengths binary").collect(), key=lambda r: r.doc_id)
-    lengths = [np.frombuffer(r.lengths, dtype=np.int64) for r in rows]
-    features = np.frombuffer(b"".join(r.features for r in rows), dtype=np.float32).reshape(-1, OWN_FEATURES)
-    lines = Lines(features.astype(float), np.concatenate([np.zeros(0, dtype=np.int64), *lengths]),
-                  np.append(0, np.cumsum([len(own) for own in lengths])).astype(np.int64))
-    return fit_lines(lines, np.array([r.label == 1 for r in rows], dtype=bool))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda r: r["doc_id"])
+        lengths = [np.frombuffer(r["lengths"], dtype=np.int64) for r in rows]
+        features = np.frombuffer(b"".join(r["features"] for r in rows), dtype=np.float32).reshape(-1, OWN_FEATURES)
+        lines = Lines(features.astype(float), np.concatenate([np.zeros(0, dtype=np.int64), *lengths]),
+                      np.append(0, np.cumsum([len(own) for own in lengths])).astype(np.int64))
+        model = fit_lines(lines, np.array([r["label"] == 1 for r in rows], dtype=bool))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    features = sample.select("doc_id", "label", "text").mapInArrow(
+        read, "doc_id bigint, label int, features binary, lengths binary")
+    found = features.repartition(1).mapInArrow(fit, "model binary").first()
+    return pickle.loads(found.model) if found else fit_lines(LineReader()(pa.array([], pa.string())), np.zeros(0, dtype=bool))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
