@@ -17,13 +17,17 @@ def _within_years(d: Column, valid_years: tuple[int, int] | None) -> Column:
 
 
 def parse_date(c: Column | str, fmt: str | None = None,
-               valid_years: tuple[int, int] | None = None) -> Column:
-    """Parse text to a date; text that is not a real calendar date gives NULL.
+               valid_years: tuple[int, int] | None = None, strict: bool = False) -> Column:
+    """Parse text to a date; text that is not a real calendar date gives NULL, or fails the query if ``strict``.
 
     Use ``'d.M.yyyy'`` for day.month.year with or without zero padding.
     ``valid_years`` (inclusive) turns dates outside that range into NULL.
     """
-    parsed = F.try_to_date(_col(c).cast("string"), fmt or "yyyy-MM-dd")
+    text = _col(c).cast("string")
+    parsed = F.try_to_date(text, fmt or "yyyy-MM-dd")
+    if strict:
+        bad = F.raise_error(F.concat(F.lit("not a date: "), text)).cast("date")
+        parsed = F.when(parsed.isNull() & text.isNotNull(), bad).otherwise(parsed)
     return _within_years(parsed, valid_years)
 
 

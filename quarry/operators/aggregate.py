@@ -60,9 +60,10 @@ def value_counts(df: DataFrame, column: str, normalize: bool = False, dropna: bo
     return counts.withColumn(share_name, F.try_divide(F.col(count_name).cast("double"), total))
 
 
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """A column's domain, missing value included, sorted."""
-    return df.select(col(column)).distinct().orderBy(col(column).asc_nulls_first())
+def distinct_values(df: DataFrame, column: str, limit: int | None = None) -> DataFrame:
+    """A column's domain, missing value included, sorted; with ``limit``, only that many from its beginning."""
+    values = df.select(col(column)).distinct().orderBy(col(column).asc_nulls_first())
+    return values if limit is None else values.limit(limit)
 
 
 def any_match(df: DataFrame, column: str, regex: str) -> DataFrame:

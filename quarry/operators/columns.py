@@ -45,8 +45,8 @@ def normalize_column_names(df: DataFrame, remove: str | None = None) -> DataFram
     return df.toDF(*names)
 
 
-def select_columns_by(df: DataFrame, dtype: str | None = None, contains: str | None = None) -> list[str]:
-    """Names of the numeric or text columns, or of those whose name holds a substring."""
+def select_columns_by(df: DataFrame, dtype: str | None = None, contains: str | None = None) -> DataFrame:
+    """``df`` with only its numeric or text columns, or those whose name holds a substring."""
     out = []
     for f in df.schema.fields:
         if dtype == "numeric" and not isinstance(f.dataType, NumericType):
@@ -55,8 +55,8 @@ def select_columns_by(df: DataFrame, dtype: str | None = None, contains: str | N
             continue
         if contains is not None and contains not in f.name:
             continue
-        out.append(f.name)
-    return out
+        out.append(col(f.name))
+    return df.select(*out)
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -173,14 +173,30 @@ def cleaning_audit(spark, steps: Sequence[tuple[str, Column, Column]],
             .withColumn("removed", F.col("rows_before") - F.col("rows_after")))
 
 
-def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
-    """Equal-width bins between the minimum and maximum: ``bin, bin_low, bin_high, n``.
+def _histogram_between(df: DataFrame, column: str, edges: Sequence[float]) -> DataFrame:
+    edges = [float(e) for e in edges]
+    if len(edges) < 2 or any(low >= high for low, high in zip(edges, edges[1:])):
+        raise ValueError(f"bin edges must be at least two rising numbers: {edges}")
+    v = col(column).cast("double")
+    inner = sum(((v >= edge).cast("int") for edge in edges[1:-1]), F.lit(0))
+    counts = df.where(v.between(edges[0], edges[-1])).groupBy(inner.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    bin_, every = F.col("id").cast("int"), F.array(*map(F.lit, edges))
+    grid = df.sparkSession.range(len(edges) - 1).select(
+        bin_.alias("bin"), F.get(every, bin_).alias("bin_low"), F.get(every, bin_ + 1).alias("bin_high"))
+    return grid.join(counts, "bin", "left").fillna(0, "n").orderBy("bin")
+
+
+def histogram(df: DataFrame, column: str, bins: int | Sequence[float] = 30) -> DataFrame:
+    """Equal-width bins between the minimum and maximum, or bins between given edges: ``bin, bin_low, bin_high, n``.
 
     Bin i covers ``[lo + i*w, lo + (i+1)*w)``; the last bin also holds the
     maximum, and when all values are equal every row is in bin 0.  All bins
     are returned, empty ones with 0.  The bounds come from one aggregate
-    used as scalar subqueries, so the detail rows are never joined.
+    used as scalar subqueries, so the detail rows are never joined.  With
+    given edges, values outside the first and last one are left out.
     """
+    if not isinstance(bins, int):
+        return _histogram_between(df, column, bins)
     v = col(column)
     bounds = df.agg(F.min(v).cast("double").alias("lo"), F.max(v).cast("double").alias("hi"))
     lo, hi = F.col("_b.lo"), F.col("_b.hi")

@@ -252,3 +252,72 @@ def test_uris_are_tagged_as_given(monkeypatch, tmp_path):
     before = input_tag("hdfs://cluster/data")
     monkeypatch.chdir(tmp_path)
     assert input_tag("hdfs://cluster/data") == before
+
+
+def listed(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def test_histogram_between_given_edges(spark):
+    df = spark.createDataFrame([(v,) for v in (-1.0, 0.0, 1.9, 2.0, 10.0, 10.1, float("nan"), None)], "v double")
+    assert listed(profile.histogram(df, "v", [0, 2, 5, 10])) == [(0, 0.0, 2.0, 2), (1, 2.0, 5.0, 1), (2, 5.0, 10.0, 1)]
+    with pytest.raises(ValueError):
+        profile.histogram(df, "v", [0, 2, 2])
+
+
+def test_strict_dates_fail_on_a_bad_value(spark):
+    df = spark.createDataFrame([(1, "5.3.2020"), (2, None), (3, "31.2.2020")], "id int, t string")
+    strict = df.select("id", qf.parse_date("t", "d.M.yyyy", strict=True))
+    assert listed(strict.where("id < 3")) == [(1, dt.date(2020, 3, 5)), (2, None)]
+    with pytest.raises(Exception, match="not a date: 31.2.2020"):
+        strict.collect()
+
+
+def test_choosing_and_changing_columns(spark):
+    df = spark.createDataFrame([(1, 2.5, "7", None)], "`a.n` int, money double, code string, note string")
+    assert columns.select_columns_by(df, dtype="numeric").columns == ["a.n", "money"]
+    assert columns.select_columns_by(df, dtype="string", contains="o").columns == ["code", "note"]
+    assert listed(columns.scale_columns(df, ["money"], 1e6).select("money")) == [(2_500_000.0,)]
+    assert columns.rename_columns(df, {"code": "key", "absent": "x"}).columns == ["a.n", "money", "key", "note"]
+    changed = columns.project(df, keep=["money", "code"], drop=["money"], derive={"twice": F.col("code") * 2})
+    assert changed.columns == ["code", "twice"]
+    assert listed(columns.cast_columns(df, {"code": "int"}).select("code")) == [(7,)]
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        columns.cast_columns(df.withColumn("code", F.lit("x")), {"code": "int"}).collect()
+    assert listed(cleaning.fill_missing(df, {"note": "-"}).select("note")) == [("-",)]
+
+
+def test_aggregates_with_missing_keys(spark, values):
+    total = {"n": F.count("*"), "total": F.sum("v")}
+    assert listed(aggregate.global_aggregate(values, total)) == [(5, 16.0)]
+    assert sorted(listed(aggregate.group_aggregate(values, ["g"], total)), key=repr) == [
+        ("a", 2, 3.0), ("b", 2, 13.0), (None, 1, None)]
+    assert aggregate.group_aggregate(values, ["g"], total, dropna=True).count() == 2
+    assert listed(aggregate.having(values, ["g"], total, F.col("total") > 5)) == [("b", 2, 13.0)]
+    assert listed(aggregate.distinct_values(values, "g")) == [(None,), ("a",), ("b",)]
+    assert listed(aggregate.distinct_values(values, "g", limit=2)) == [(None,), ("a",)]
+    assert sorted(listed(aggregate.column_match_counts(values, ["v"], lambda c: c > 2))) == [("v", 2)]
+    dates = spark.createDataFrame([(dt.date(2024, 2, 3),), (dt.date(2024, 2, 9),), (None,)], "d date")
+    assert listed(aggregate.period_aggregate(dates, "d", "month", {"n": F.count("*")})) == [(dt.date(2024, 2, 1), 2)]
+
+
+def test_filters_lookups_and_order(spark, values):
+    assert filters.filter_rows(values, F.col("v") > 2).count() == 2
+    words = spark.createDataFrame([(1, "ÉCOLE libre"), (2, "school"), (3, None)], "id int, t string")
+    assert listed(filters.filter_keywords(words, "t", ["école"]).select("id")) == [(1,)]
+    some = listed(filters.sample_rows(words, 2))
+    assert len(some) == 2 and some == listed(filters.sample_rows(words.repartition(3), 2))
+    names = spark.createDataFrame([("a", "first")], "g string, name string")
+    found = joins.lookup(values, names, "g", "name", default="other")
+    assert sorted(r.name for r in found.collect()) == ["first", "first", "other", "other", "other"]
+    ordered = ordering.sort_rows(values, [("g", "desc", "first"), ("v", "asc", None)])
+    assert [r.v for r in ordered.collect()] == [None, 3.0, 10.0, 1.0, 2.0]
+    assert sorted(listed(profile.pair_density(values, "g", "g")), key=repr)[0] == ("a", "a", 2)
+
+
+def test_correlation_and_patterns(spark):
+    df = spark.createDataFrame([(1, 2.0, "room 12"), (2, 4.0, "room x"), (3, 6.0, None), (4, None, "")],
+                               "x int, y double, t string")
+    (n, r), = listed(stats.pearson(df, "x", "y"))
+    assert n == 3 and math.isclose(r, 1.0)
+    assert listed(df.select(qf.extract_pattern("t", r"room (\w+)", "int"))) == [(12,), (None,), (None,), (None,)]
