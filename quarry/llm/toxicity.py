@@ -1,14 +1,15 @@
 """Toxicity classifier that does not react to who is mentioned.
 
 A logistic model over words and word beginnings.  Its loss has a second term:
-for each labelled text that names a group, the name is swapped for others, and
-any change of the score is penalised.  So a group that is often mentioned in
-toxic texts does not make a neutral text toxic.
+each labelled text that names a group is rewritten with the other groups'
+names, and any change of the score is penalised.  So a group that is often
+mentioned in toxic texts does not make a neutral text toxic.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,19 @@ from quarry.llm.labelled import is_held_out, training_sample
 from quarry.llm.words import NOT_ALPHANUMERIC, Words, WordSplitter, mix, slices
 from quarry.sources.tables import read_table
 
-#: Names of groups that a score must not depend on.
-IDENTITY_TERMS = ("african", "asian", "atheist", "black", "buddhist", "catholic", "christian", "deaf", "disabled", "gay",
-                  "hindu", "immigrant", "jewish", "latino", "lesbian", "muslim", "refugee", "transgender", "white",
-                  "woman", "women", "man", "men")
+#: Names of groups that a score must not depend on; those of one line can stand for each other in a sentence.
+IDENTITY_TERMS = (
+    ("atheist", "buddhist", "catholic", "christian", "hindu", "jewish", "muslim", "african", "asian", "black", "latino",
+     "white", "deaf", "disabled", "gay", "lesbian", "transgender", "immigrant", "refugee"),
+    ("atheists", "buddhists", "catholics", "christians", "hindus", "jews", "muslims", "africans", "asians", "latinos",
+     "gays", "lesbians", "immigrants", "refugees"),
+    ("man", "woman"), ("men", "women"),
+    ("christen", "juden", "muslime", "ausländer", "flüchtlinge"), ("männer", "frauen"),
+    ("chrétiens", "juifs", "musulmans", "immigrés", "réfugiés"), ("hommes", "femmes"),
+    ("cristianos", "judíos", "musulmanes", "inmigrantes", "refugiados"), ("hombres", "mujeres"),
+)
+#: A word as the model sees it: letters, digits and everything outside ASCII.
+WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 #: Word beginnings of these lengths in bytes are features too.
 BEGINNINGS = (4, 5)
 
@@ -61,38 +71,50 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
+def swapped_texts(texts: Sequence[str], terms: Sequence[Sequence[str]]) -> Iterator[list[str]]:
+    """The texts with every group's name replaced by the next one of its line, by the one after that, and so on."""
+    for step in range(1, max(map(len, terms), default=0)):
+        other = {term: line[(i + step) % len(line)] for line in terms for i, term in enumerate(line)}
+        yield [WORD.sub(lambda word: other.get(word[0].lower(), word[0]), text) for text in texts]
+
+
 def fit_weights(texts: int, owners: np.ndarray, features: np.ndarray, labels: np.ndarray, n_features: int,
-                identity: np.ndarray, swap_penalty: float, l2: float = 1e-4, steps: int = 500) -> tuple[np.ndarray, float]:
-    """Proximal gradient descent on log loss, a ridge, and squared score changes under identity swaps.
+                swaps: tuple[np.ndarray, np.ndarray, np.ndarray], swap_penalty: float, l2: float = 1e-4,
+                steps: int = 500) -> tuple[np.ndarray, float]:
+    """Gradient descent on log loss, a ridge, and the mean squared score change of the swapped texts.
 
-    ``identity`` holds the features of identity terms.  Swapping one of them for
-    another changes a score by the difference of their weights, so the penalty
-    on all swaps draws these weights together; that part of the loss is solved
-    exactly after every gradient step.
+    ``swaps`` holds the number of a swapped text, a feature, and 1 if the swap
+    brought the feature in or -1 if it took it out.  Scores are compared as
+    log-odds.
     """
     weights, bias = np.zeros(n_features), 0.0
     if not texts:
         return weights, bias
+    swapped, changed, sign = swaps
+    share = 2 * swap_penalty / max(len(np.unique(swapped)), 1)
     speed, speed_bias = np.zeros(n_features), 0.0
     scale = np.sqrt(np.bincount(features, minlength=n_features) / texts) + 0.02
+    # Row sums of the penalty's curvature keep the steps stable at any penalty.
+    scale += share * np.bincount(changed, np.bincount(swapped)[swapped], minlength=n_features)
     for _ in range(steps):
         total = bias + np.bincount(owners, weights[features], minlength=texts)
         error = 1 / (1 + np.exp(-np.clip(total, -30, 30))) - labels
         slope = np.bincount(features, error[owners], minlength=n_features) / texts + l2 * weights
+        change = np.bincount(swapped, sign * weights[changed])
+        slope += share * np.bincount(changed, sign * change[swapped], minlength=n_features)
         speed, speed_bias = 0.9 * speed - 0.3 * slope / scale, 0.9 * speed_bias - 0.3 * error.mean()
         weights, bias = weights + speed, bias + speed_bias
-        if len(identity) > 1:
-            mean = weights[identity].mean()
-            weights[identity] = mean + (weights[identity] - mean) / (1 + swap_penalty)
     return weights, bias
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, identity_terms: Iterable[str] = IDENTITY_TERMS,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
                  swap_penalty: float = 1.0, max_rows: int = 20_000, max_features: int = 1_000) -> ToxicityModel:
     """Fit on at most ``max_rows`` labelled texts outside the held-out part (``labels.toxic``).
 
     Spark counts in how many toxic and clean texts each feature occurs; the
     ``max_features`` most telling ones and the identity terms make the model.
+    Each line of ``identity_terms`` holds lower-case names that are swapped for
+    each other.
     """
     sample = training_sample(docs, labels, "toxic", max_rows).select("label", "text")
 
@@ -114,31 +136,56 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, identity_terms: Iterable[st
     rate_toxic, rate_clean = (F.col("toxic") + 0.5) / toxic, (F.col("clean") + 0.5) / clean
     telling = F.abs(rate_toxic - rate_clean) * F.abs(F.log(rate_toxic / rate_clean))
     best = counts.where("toxic + clean >= 3").orderBy(telling.desc(), "feature").limit(max_features).select("feature")
-    split = WordSplitter(NOT_ALPHANUMERIC, lower=True)
-    terms = split(pa.array(sorted(set(identity_terms)), pa.string()))
-    named = terms.hashes
+    names = sorted({term for line in identity_terms for term in line})
+    named = WordSplitter(NOT_ALPHANUMERIC, lower=True)(pa.array(names, pa.string())).hashes
     chosen = np.array([r.feature for r in best.collect()], dtype=np.int64).view(np.uint64)
-    # A group is known by its whole name only: its beginnings would carry what the swaps take away.
-    chosen = np.setdiff1d(chosen, text_features(split, terms)[1])
     model = ToxicityModel(np.union1d(chosen, named), np.zeros(0), 0.0)
+    width = max(len(model.features), 1)
+
+    def lists(pairs: np.ndarray, rows: int) -> pa.Array:
+        first = np.searchsorted(pairs // width, np.arange(rows + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(first), pa.array((pairs % width).astype(np.int32)))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Labelled texts with their features; swapped ones with the features they lost and gained, and no label."""
         split = WordSplitter(NOT_ALPHANUMERIC, lower=True)
+
+        def pairs(words: Words) -> np.ndarray:
+            owners, found = model.present(*text_features(split, words))
+            return owners * width + found
+
         for batch in slices(batches):
-            owners, found = model.present(*text_features(split, split(batch.column("text"))))
-            first = np.searchsorted(owners, np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.ListArray.from_arrays(
-                pa.array(first), pa.array(found.astype(np.int32)))], ["label", "features"])
-
-    table = sample.mapInArrow(rows, "label int, features array<int>").toArrow()
-    lists = table.column("features").combine_chunks()
-    sizes = lists.value_lengths().to_numpy(zero_copy_only=False) if len(lists) else np.zeros(0, dtype=np.int64)
-    owners, found = np.repeat(np.arange(len(sizes)), sizes), lists.flatten().to_numpy().astype(np.int64)
-    weights, bias = fit_weights(len(sizes), owners, found, table.column("label").to_numpy().astype(float),
-                                len(model.features), np.searchsorted(model.features, named), swap_penalty)
+            words = split(batch.column("text"))
+            nothing = np.zeros(0, dtype=np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("label"), lists(pairs(words), batch.num_rows), lists(nothing, batch.num_rows)],
+                ["label", "features", "gained"])
+            naming = np.unique(np.searchsorted(words.first, np.flatnonzero(np.isin(words.hashes, named)), "right") - 1)
+            texts = batch.column("text").take(pa.array(naming))
+            before = pairs(split(texts))
+            for swapped in swapped_texts(texts.to_pylist(), identity_terms):
+                after = pairs(split(pa.array(swapped, pa.string())))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.nulls(len(naming), pa.int32()), lists(np.setdiff1d(before, after), len(naming)),
+                     lists(np.setdiff1d(after, before), len(naming))], ["label", "features", "gained"])
+
+    table = sample.mapInArrow(rows, "label int, features array<int>, gained array<int>").toArrow()
+    labelled = table.filter(table.column("label").is_valid())
+    swapped = table.filter(table.column("label").is_null())
+    lost, gained = _pairs(swapped.column("features")), _pairs(swapped.column("gained"))
+    swaps = (np.append(lost[0], gained[0]), np.append(lost[1], gained[1]), np.repeat([-1, 1], [len(lost[0]), len(gained[0])]))
+    weights, bias = fit_weights(labelled.num_rows, *_pairs(labelled.column("features")),
+                                labelled.column("label").to_numpy().astype(float), len(model.features), swaps, swap_penalty)
     return ToxicityModel(model.features, weights, bias)
 
 
+def _pairs(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and value of every entry of a column of lists."""
+    sizes = np.concatenate([np.zeros(0, dtype=np.int64), *(c.value_lengths().to_numpy() for c in lists.chunks)])
+    values = np.concatenate([np.zeros(0, dtype=np.int64), *(c.flatten().to_numpy() for c in lists.chunks)])
+    return np.repeat(np.arange(len(sizes)), sizes), values
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row; a null or empty text has the score of no features."""
     id_type = docs.schema["doc_id"].dataType.simpleString()

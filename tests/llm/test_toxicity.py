@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
+
 from conftest import data_dir
-from quarry.llm.toxicity import fit_toxicity, score_toxicity
+from quarry.llm.toxicity import fit_toxicity, fit_weights, score_toxicity, swapped_texts
 from quarry.sources.tables import read_table
 
 
@@ -39,3 +41,32 @@ def test_no_labels_and_no_rows(spark):
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert score_toxicity(docs, model).first().score == 0.5
     assert score_toxicity(docs.where("false"), model).count() == 0
+
+
+def test_swapped_texts_name_every_other_group():
+    lines = [("muslim", "jewish", "white"), ("men", "women")]
+    got = list(swapped_texts(["Muslim men, muslims!", "nobody", "é muslim-white"], lines))
+    assert got == [["jewish women, muslims!", "nobody", "é jewish-muslim"], ["white men, muslims!", "nobody", "é white-jewish"]]
+
+
+def test_weights_minimise_the_whole_loss():
+    """No small step away from the fitted weights lowers log loss, ridge and swap penalty, written out plainly."""
+    rng = np.random.default_rng(3)
+    texts = rng.random((60, 5)) < 0.4
+    labels = ((texts[:, 0] | texts[:, 3]) ^ (rng.random(60) < 0.2)).astype(float)
+    naming = texts[texts[:, 3] & ~texts[:, 4]]
+    other = naming.copy()
+    other[:, [3, 4]] = naming[:, [4, 3]]
+    change = other.astype(int) - naming
+
+    def loss(weights, bias):
+        total = texts @ weights + bias
+        return (np.mean(np.log1p(np.exp(total)) - labels * total) + 0.5e-2 * weights @ weights
+                + 0.5 * np.mean((change @ weights) ** 2))
+
+    row, feature = np.nonzero(change)
+    weights, bias = fit_weights(60, *np.nonzero(texts), labels, 5, (row, feature, change[row, feature]), 0.5, l2=1e-2,
+                                steps=5000)
+    least = loss(weights, bias)
+    for step in rng.normal(size=(200, 6)) * 1e-2:
+        assert loss(weights + step[:5], bias + step[5]) >= least
