@@ -4,7 +4,8 @@ Long lines are reduced to hashes, range-partitioned by (hash, document) so
 that even a line found in a third of all documents spreads over many tasks,
 and sorted by document and position.  Each range partition contributes one
 row per line hash - its document count and its last document - and only these
-small rows meet.  What comes back to a document is a sparse bitmap of its
+small rows meet.  They are then joined to the documents' lines in a way that
+Spark can split, so no task needs all documents of a line.  What comes back to a document is a sparse bitmap of its
 dropped lines; texts are never shuffled by line.
 
 Everything here is DataFrame functions; no Python runs on the executors.
@@ -50,12 +51,15 @@ def dropped_line_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3
         .where(F.char_length("key") >= min_chars)
         .select(F.xxhash64("key").alias("hash"), F.hash("key").alias("check"), "doc_id", "text_hash", "pos"),
         "line-hashes")
-    by_doc = (hashed.repartitionByRange("hash", "check", "doc_id")
-              .sortWithinPartitions("hash", "check", "doc_id", "pos")
-              .groupBy("hash", "check", "doc_id").agg(F.collect_list(F.struct("text_hash", "pos")).alias("places")))
-    repeated = (by_doc.groupBy("hash", "check")
-                .agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
-                .where(F.col("docs") >= min_docs))
+    by_doc = written(
+        hashed.repartitionByRange("hash", "check", "doc_id")
+        .sortWithinPartitions("hash", "check", "doc_id", "pos")
+        .groupBy("hash", "check", "doc_id").agg(F.collect_list(F.struct("text_hash", "pos")).alias("places")),
+        "line-documents")
+    # Written, so that Spark can split a line of very many documents when it joins the two tables.
+    repeated = written(
+        by_doc.groupBy("hash", "check").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
+        .where(F.col("docs") >= min_docs), "repeated-lines")
     lost = (by_doc.join(repeated, ["hash", "check"]).where(F.col("doc_id") < F.col("keeper"))
             .select("doc_id", F.inline("places")))
     words = lost.groupBy("doc_id", "text_hash", F.expr("pos div 64").cast("int").alias("word")).agg(

@@ -1,5 +1,7 @@
 """Repeated-line removal against SQL and on rows built here."""
 
+import random
+
 import pytest
 
 from conftest import assert_matches_sql, data_dir
@@ -39,3 +41,24 @@ def test_lines_beyond_the_first_bitmap_word(spark):
 
 def test_empty_table(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_a_line_of_every_document_is_spread_over_tasks(spark):
+    """With low skew thresholds and no broadcast, Spark splits the join at a line that all documents share."""
+    rng = random.Random(2)
+    rows = [(i, f"{LONG}\n" + "\n".join(f"{rng.random():.20f} {rng.random():.20f}" for _ in range(3))) for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+               "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+               "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+               "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k", "spark.sql.shuffle.partitions": "16"}
+    before = {name: spark.conf.get(name, None) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        bitmaps = line_dedup.dropped_line_bitmaps(docs)
+        assert len(bitmaps.collect()) == 19_999
+        assert "skew=true" in bitmaps._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
