@@ -77,6 +77,11 @@ def split_text(text: str) -> list[str]:
     return [p for part in parts for p in (cut_sentence(part) if len(part) > SHORTEST else [part])]
 
 
+def part_digests(parts: np.ndarray) -> np.ndarray:
+    """A 64-bit digest of each part of a text."""
+    return pd.util.hash_array(parts, categorize=False) if len(parts) else np.zeros(0, dtype=np.uint64)
+
+
 def paragraph_digests(texts: list[str]) -> Digests:
     """64-bit digests of the paragraphs of each text, without empty and repeated ones."""
     parts = [split_text(text) for text in texts]
@@ -84,7 +89,7 @@ def paragraph_digests(texts: list[str]) -> Digests:
     every = np.array([p for own in parts for p in own], dtype=object)
     some = np.fromiter(map(bool, every), dtype=bool, count=len(every))
     owner, every = owner[some], every[some]
-    keys = pd.util.hash_array(every, categorize=False) if len(every) else np.zeros(0, dtype=np.uint64)
+    keys = part_digests(every)
     order = np.lexsort((keys, owner))
     owner, keys = owner[order], keys[order]
     new = np.ones(len(keys), dtype=bool)
@@ -148,25 +153,64 @@ class Sketches:
         return [base64.b64encode(row).decode() for row in np.hstack(parts)]
 
 
-def likeness(left: Digests, right: Digests) -> np.ndarray:
-    """Jaccard similarity of the paragraph sets of text pairs, from peeled sketch differences."""
-    sizes_left = np.bincount(left.owner, minlength=left.count)
-    sizes_right = np.bincount(right.owner, minlength=right.count)
-    out = np.ones(left.count)
+def differences(left: Digests, right: Digests) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, digest and side (1 left, -1 right) of every paragraph that only one text of a pair has."""
+    found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64))]
     waiting, cells = np.arange(left.count), CELLS
     while len(waiting):
         failed = []
         step = max(1, MOST_CELLS // (TABLES * cells))
         for part in (waiting[i:i + step] for i in range(0, len(waiting), step)):
-            owner, _, sign, clean = Sketches(left.of(part), cells).minus(Sketches(right.of(part), cells)).peel()
-            only_left = np.bincount(owner[sign > 0], minlength=len(part))
-            only_right = np.bincount(owner[sign < 0], minlength=len(part))
-            union = sizes_left[part] + only_right
-            same = np.where(union > 0, (sizes_left[part] - only_left) / np.maximum(union, 1), 1.0)
-            out[part[clean]] = same[clean]
+            owner, keys, side, clean = Sketches(left.of(part), cells).minus(Sketches(right.of(part), cells)).peel()
+            whole = clean[owner]
+            found.append((part[owner[whole]], keys[whole], side[whole]))
             failed.append(part[~clean])
         waiting, cells = np.concatenate(failed), cells * 4
-    return out
+    text, keys, side = (np.concatenate(column) for column in zip(*found))
+    return text, keys, side
+
+
+def likeness(left: Digests, right: Digests) -> np.ndarray:
+    """Jaccard similarity of the paragraph sets of text pairs, from peeled sketch differences."""
+    text, _, side = differences(left, right)
+    size = np.bincount(left.owner, minlength=left.count)
+    only_left, only_right = (np.bincount(text[side == s], minlength=left.count) for s in (1, -1))
+    union = size + only_right
+    return np.where(union > 0, (size - only_left) / np.maximum(union, 1), 1.0)
+
+
+def changed_paragraphs(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``doc_id, paragraph, digest, change``: what was removed from and added to each document between two versions.
+
+    ``paragraph`` is the text of the part that changed.  A document that only
+    one table holds, or whose text is null there, is empty in the other
+    version.  Rows that repeat a ``doc_id`` are compared with each row of the
+    other table; rows without one count as removed or added.  Parts that only
+    moved or were repeated are no change.
+    """
+    id_type = old.schema["doc_id"].dataType.simpleString()
+    both = old.select("doc_id", "text").join(
+        new.select("doc_id", F.col("text").alias("new_text")), "doc_id", "full").where("NOT text <=> new_text")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(slices(batches), "new_text"):
+            versions = [[text or "" for text in batch.column(name).to_pylist()] for name in ("text", "new_text")]
+            text, keys, side = differences(*map(paragraph_digests, versions))
+            order = np.lexsort((keys, side, text))
+            text, keys, side = text[order], keys[order], side[order]
+            parts = {}
+            for i in np.unique(text):
+                for s, version in zip((1, -1), versions):
+                    own = np.array(split_text(version[i]), dtype=object)
+                    parts.update(((i, s, key), part) for key, part in zip(part_digests(own).tolist(), own))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(text)),
+                 pa.array([parts[place] for place in zip(text.tolist(), side.tolist(), keys.tolist())], pa.string()),
+                 pa.array(keys.view(np.int64)),
+                 pa.array(np.where(side > 0, "removed", "added").tolist(), pa.string())],
+                ["doc_id", "paragraph", "digest", "change"])
+
+    return both.mapInArrow(compare, f"doc_id {id_type}, paragraph string, digest bigint, change string")
 
 
 def with_neighbours(docs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from quarry.llm.fingerprints import edited_fingerprints, likeness, paragraph_digests
+from quarry.llm.fingerprints import changed_paragraphs, edited_fingerprints, likeness, paragraph_digests
 
 
 def paragraphs(text):
@@ -57,3 +57,22 @@ def test_one_row_no_rows_and_missing_ids(spark):
     assert edited_fingerprints(docs).count() == 2
     assert [r.near_next for r in edited_fingerprints(docs.limit(1)).collect()] == [1.0]
     assert edited_fingerprints(docs.where("false")).count() == 0
+
+
+def test_changed_paragraphs_between_versions(spark):
+    """Against plain set differences, with more changes than the smallest sketch can give back."""
+    rng = random.Random(8)
+    lines = [f"line {i}" for i in range(400)]
+    old = [(i, "\n".join(rng.sample(lines, rng.randrange(1, 200)))) for i in range(30)]
+    new = [(i, "\n".join(text.split("\n")[rng.randrange(5):] + rng.sample(lines, rng.choice([0, 1, 150])))) for i, text in old]
+    old += [(100, None), (101, "gone"), (102, "same\nsame"), (103, "")]
+    new += [(100, "came"), (102, "same"), (103, None), (104, "Fresh. Text")]
+    before, after = dict(old), dict(new)
+    want = set()
+    for i in before.keys() | after.keys():
+        a, b = (set((version.get(i) or "").replace(". ", ".\n").split("\n")) - {""} for version in (before, after))
+        want |= {(i, part, "removed") for part in a - b} | {(i, part, "added") for part in b - a}
+    frames = [spark.createDataFrame(rows, "doc_id bigint, text string") for rows in (old, new)]
+    got = [(r.doc_id, r.paragraph, r.change) for r in changed_paragraphs(*frames).collect()]
+    assert len(got) == len(want) > 500 and set(got) == want
+    assert changed_paragraphs(frames[0], frames[0]).count() == 0
