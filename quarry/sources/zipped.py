@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-CHUNK_ROWS = 50_000
+CHUNK_ROWS = 10_000
 
 
 def _open_uri(uri: str):
