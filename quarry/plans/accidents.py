@@ -310,16 +310,20 @@ FROM pairs WHERE metres <= 500 GROUP BY id
 """
 
 
-def flatten_export(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def flatten_export(records: DataFrame, unique: bool = False) -> tuple[DataFrame, DataFrame]:
     """The accidents and the participants of a nested accident export.
 
     A record has ``id``, ``geometry`` and ``properties``; records with one ``id`` are
     copies and count once.  Every field of ``geometry`` and ``properties``, at any
     depth, is a column of the accidents.  The list ``properties.participants`` gives
     one row per element instead, with its place in the list as ``participant_seq``.
-    An accident without participants stays among the accidents.
+    An accident without participants stays among the accidents.  With ``unique`` the
+    records are known to hold no copies.
+
+    Copies are dropped after the records are dealt out by ``id``: nested records are
+    sorted for that, and a task that reads a file would sort all of it.
     """
-    once = records.dropDuplicates(["id"])
+    once = records if unique else records.repartition("id").dropDuplicates(["id"])
     rest = [f"properties.`{f.name}`" for f in records.schema["properties"].dataType if f.name != "participants"]
     accidents = flatten_structs(once.select("id", "geometry.*", *rest))
     people = once.select("id", F.posexplode("properties.participants").alias("at", "person"))
@@ -328,7 +332,8 @@ def flatten_export(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_export(records: DataFrame, out_dir: str) -> DataFrame:
     """Write the tables ``accidents`` and ``participants`` under ``out_dir`` and return the participants."""
-    accidents, participants = flatten_export(saved(records.dropDuplicates(["id"]), "accident-records"))
+    once = saved(records.repartition("id").dropDuplicates(["id"]), "accident-records")
+    accidents, participants = flatten_export(once, unique=True)
     write_table(accidents, table_path(out_dir, "accidents"))
     return records.sparkSession.read.parquet(write_table(participants, table_path(out_dir, "participants")))
 

@@ -56,6 +56,18 @@ def test_nested_records(spark, tmp_path):
         (1, "[1, 2]", "rain", 5.0, 6.0), (2, "[0, 0]", "dry", None, None), (3, None, "dry", 1.0, None), (4, "x", None, None, None)]
 
 
+def test_copies_of_records_are_dropped_after_dealing_them_out(spark, tmp_path):
+    """No task sorts all records of the file it reads, and records known to be unique are not sorted at all."""
+    spark.sql("SELECT id, struct('x' AS coordinates) AS geometry, struct('dry' AS weather, array(struct('driver' AS role)) "
+              "AS participants) AS properties FROM range(9)").write.parquet(str(tmp_path / "records"))
+    records = spark.read.parquet(str(tmp_path / "records"))
+    for table in accidents.flatten_export(records):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
+    for table in accidents.flatten_export(records, unique=True):
+        assert "Aggregate" not in table._jdf.queryExecution().executedPlan().toString() and table.count() == 9
+
+
 def test_fields_with_one_name_are_refused(spark):
     with pytest.raises(ValueError, match="id"):
         flatten_structs(spark.sql("SELECT 1 AS id, struct(2 AS id) AS inner"))
