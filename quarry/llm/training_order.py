@@ -5,7 +5,8 @@ ids.  A keyed Feistel network permutes the numbers 0 to n - 1 of the sequences:
 it is a bijection on a power of four, and values of n or more are sent through
 it again until they fall below n.  So every task computes where its sequences
 belong without a shuffled list.  Slots are then dealt to tasks by range, and
-each task writes whole shards of a fixed stride.  A reader that stopped at slot
+each task writes whole shards of a fixed stride.  Sequences that go from one task
+to another travel as one compressed block.  A reader that stopped at slot
 ``s`` goes on at byte ``s % SHARD * stride`` of shard ``s // SHARD``.
 """
 
@@ -32,6 +33,8 @@ from quarry.sources.tables import read_table
 SEQUENCE = 1024
 SHARD = 4096
 ROUNDS = 6
+#: Of zstd, for sequences that are stored or sent.
+LEVEL = 9
 
 
 def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -95,6 +98,34 @@ def lay_out(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         tokenise, f"part int, number bigint, doc_id {id_type}, start bigint, ids binary")
 
 
+def pack_blocks(batch: pa.RecordBatch, slot: np.ndarray, task: np.ndarray) -> pa.RecordBatch:
+    """One row for each task, with the slots and origins of its sequences as lists and their ids as one compressed block.
+
+    Tasks follow from slots: a later slot never has an earlier task.
+    """
+    order = np.argsort(slot)
+    task = task[order]
+    cuts = np.append(np.flatnonzero(np.diff(task, prepend=-1)), len(task))
+    batch = batch.take(pa.array(order))
+    codec, sequences = pa.Codec("zstd", compression_level=LEVEL), batch.column("ids")
+    blocks = [codec.compress(b"".join(sequences[i:j].to_pylist()), asbytes=True) for i, j in zip(cuts[:-1], cuts[1:])]
+    lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), column)
+             for column in (pa.array(slot[order]), batch.column("doc_id"), batch.column("start"))]
+    return pa.RecordBatch.from_arrays([pa.array(task[cuts[:-1]], pa.int32()), *lists, pa.array(blocks, pa.binary())],
+                                      ["task", "slot", "doc_id", "start", "ids"])
+
+
+def unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``slot, doc_id, start, ids`` of each sequence in the rows of ``pack_blocks``, a block at a time."""
+    codec, stride = pa.Codec("zstd"), SEQUENCE * 2
+    for batch in batches:
+        for i in range(batch.num_rows):
+            own = [batch.column(c)[i].values for c in ("slot", "doc_id", "start")]
+            data = codec.decompress(batch.column("ids")[i].as_buffer(), len(own[0]) * stride, asbytes=True)
+            ids = pa.array([data[at:at + stride] for at in range(0, len(data), stride)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*own, ids], ["slot", "doc_id", "start", "ids"])
+
+
 def _write_shard(folder: str, shard: int, parts: list[bytes]) -> None:
     """Write one shard under a name of its own, then move it into place, so a repeated task does no harm."""
     store, path = fs.FileSystem.from_uri(folder)
@@ -114,7 +145,7 @@ def write_in_training_order(docs: DataFrame, ranks: dict[bytes, int], folder: st
     computed, and again with the same bytes if a task is repeated.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    laid = written(lay_out(docs, ranks), "sequences")
+    laid = written(lay_out(docs, ranks), "sequences", **{"parquet.compression.codec.zstd.level": LEVEL})
     counts = {r.part: r["count"] for r in laid.groupBy("part").count().collect()}
     total, begin = 0, {}
     for part in sorted(counts):
@@ -125,9 +156,7 @@ def write_in_training_order(docs: DataFrame, ranks: dict[bytes, int], folder: st
         for batch in batches:
             first = np.array([begin[p] for p in batch.column("part").to_pylist()], dtype=np.int64)
             slot = permute(first + batch.column("number").to_numpy(), total, key)
-            task = slot // SHARD * tasks // -(-total // SHARD)
-            yield pa.RecordBatch.from_arrays([pa.array(task.astype(np.int32)), pa.array(slot), *batch.columns[2:]],
-                                             ["task", "slot", "doc_id", "start", "ids"])
+            yield pack_blocks(batch, slot, slot // SHARD * tasks // -(-total // SHARD))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, parts = None, []
@@ -148,8 +177,10 @@ def write_in_training_order(docs: DataFrame, ranks: dict[bytes, int], folder: st
         if parts:
             _write_shard(folder, shard, parts)
 
-    placed = laid.mapInArrow(place, f"task int, slot bigint, doc_id {id_type}, start bigint, ids binary")
-    return placed.repartitionById(tasks, F.col("task")).sortWithinPartitions("slot").drop("task").mapInArrow(
+    placed = laid.mapInArrow(place, f"task int, slot array<bigint>, doc_id array<{id_type}>, start array<bigint>, ids binary")
+    dealt = placed.repartitionById(tasks, F.col("task")).drop("task").mapInArrow(
+        unpack_blocks, f"slot bigint, doc_id {id_type}, start bigint, ids binary")
+    return dealt.sortWithinPartitions("slot").mapInArrow(
         write, f"slot bigint, shard bigint, byte_offset bigint, doc_id {id_type}, start bigint, ids_crc32 bigint")
 
 

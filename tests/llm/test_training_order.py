@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from conftest import data_dir
 from quarry.llm import training_order
@@ -19,6 +20,20 @@ def test_permutation():
     assert (one != other).mean() > 0.9 and abs(np.corrcoef(np.arange(1000), one)[0, 1]) < 0.2
 
 
+def test_sequences_travel_compressed():
+    """Sequences for one task are one block, smaller than single ones compressed, and come back unchanged."""
+    rng = np.random.default_rng(3)
+    phrases = rng.integers(0, 50_000, (300, 16)).astype(np.uint16)
+    ids = [phrases[rng.integers(0, 300, 64)].tobytes() for _ in range(90)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(90)), pa.array([7] * 90), pa.array(ids, pa.binary())], ["doc_id", "start", "ids"])
+    slot = rng.permutation(90)
+    packed = training_order.pack_blocks(batch, slot, slot // 30)
+    assert packed.column("task").to_pylist() == [0, 1, 2]
+    assert sum(map(len, packed.column("ids").to_pylist())) < 0.5 * sum(len(pa.compress(i, "zstd", asbytes=True)) for i in ids)
+    rows = pa.Table.from_batches(training_order.unpack_blocks([packed])).to_pylist()
+    assert rows == [{"slot": s, "doc_id": int(d), "start": 7, "ids": ids[d]} for s, d in enumerate(np.argsort(slot))]
+
+
 def test_shards_hold_every_token(spark, tmp_path, monkeypatch):
     ranks = load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     docs = read_table(spark, data_dir("sf0.001"), "documents").select("doc_id", "text")
