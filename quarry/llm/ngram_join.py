@@ -94,30 +94,30 @@ def _cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["slice", "counts"])
 
 
-def _summed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds up the counts of each slice as they stream in."""
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for part, counts in zip(batch.column("slice").to_pylist(), batch.column("counts")):
-            counts = np.frombuffer(counts.as_buffer(), dtype=np.uint32)
-            total[part] = total[part] + counts if part in total else counts.astype(np.uint64)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(total), pa.int32()), pa.array([c.tobytes() for c in total.values()], pa.binary())],
-        ["slice", "counts"])
-
-
-def frequency_classes(docs: DataFrame) -> np.ndarray:
+def frequency_classes(docs: DataFrame, shingles: int) -> np.ndarray:
     """The frequency class of each hashed cell of shingles: 0 is rare, each further class twice as frequent.
 
-    All documents are counted; what reaches the driver has a fixed size.
+    All documents are counted; their sets have ``shingles`` members in all.  Classes are found where
+    the counts are summed, so that one byte a cell reaches the driver.
     """
-    parts = (docs.select("text").mapInArrow(_cell_counts, "slice int, counts binary").repartition("slice")
-             .mapInArrow(_summed_counts, "slice int, counts binary").collect())
-    usual = 32 + 2 * sum(int(np.frombuffer(part.counts, dtype=np.uint64).sum()) for part in parts) / (1 << CELL_BITS)
+    usual = 32 + 2 * shingles / (1 << CELL_BITS)
+
+    def classified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Adds up the counts of each slice as they stream in."""
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("slice").to_pylist(), batch.column("counts")):
+                counts = np.frombuffer(counts.as_buffer(), dtype=np.uint32)
+                total[part] = total[part] + counts if part in total else counts.astype(np.uint64)
+        found = [np.ceil(np.log2(np.maximum(counts / usual, 1))).astype(np.uint8).tobytes() for counts in total.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(found, pa.binary())],
+                                         ["slice", "classes"])
+
+    parts = docs.select("text").mapInArrow(_cell_counts, "slice int, counts binary").repartition("slice").mapInArrow(
+        classified, "slice int, classes binary")
     classes = np.zeros(((1 << CELL_BITS) // SLICE_CELLS, SLICE_CELLS), dtype=np.uint8)
-    for part in parts:
-        counts = np.frombuffer(part.counts, dtype=np.uint64)
-        classes[part.slice] = np.ceil(np.log2(np.maximum(counts / usual, 1)))
+    for part in parts.collect():
+        classes[part.slice] = np.frombuffer(part.classes, dtype=np.uint8)
     return classes.ravel()
 
 
@@ -341,6 +341,7 @@ def _links_between(met: DataFrame, labels: DataFrame, families: DataFrame, sets:
                .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .withColumn("block_b", F.explode(F.sequence(F.lit(0), F.col("blocks_b") - 1)))
                .where("family != family_b OR block <= block_b").select("family", "family_b", "block", "block_b"))
+    squares = written(squares, "squares")  # both sides read it
     square = ["family", "family_b", "block", "block_b"]
     member = members.select("family", "block", "digest", "label")
     sides = squares.join(member, ["family", "block"]).select(*square, "digest", "label", F.lit(False).alias("second"))
@@ -363,7 +364,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     profile = written(docs.mapInArrow(_profiles, "doc_id bigint, n_shingles bigint, digest bigint"), "profiles")
     known = docs.where(F.col("doc_id").isNotNull())
-    classes = spark.sparkContext.broadcast(frequency_classes(known))
+    shingles = profile.where("doc_id IS NOT NULL").agg(F.sum("n_shingles")).first()[0] or 0
+    classes = spark.sparkContext.broadcast(frequency_classes(known, shingles))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int | None] = set()  # a task indexes equal sets once
@@ -398,8 +400,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     partners = written(_partners(met), "partners")
     links = written(_verified(partners, sets), "first-links")
-    more = _links_between(met, connected_components(links), _families(partners), sets)
-    labels = connected_components(links.union(more))
+    labels = connected_components(links)
+    more = _links_between(met, labels, _families(partners), sets)
+    # The first components are stars already, which take fewer rounds than their links.
+    labels = connected_components(labels.union(more))
 
     label = F.coalesce("label", "digest")
     placed = classes_of_copies.join(labels.withColumnRenamed("node", "digest"), "digest", "left").select(

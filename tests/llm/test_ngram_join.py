@@ -114,3 +114,18 @@ def test_rows_without_id_and_empty_tables(spark):
     got = sorted((r.doc_id or 0, r.component_id) for r in near_duplicates(docs).collect())
     assert got == [(0, None), (2, 2), (3, 2), (3, 2)]
     assert near_duplicates(docs.where("false")).count() == 0
+
+
+def test_shingle_frequencies_reach_the_driver_as_one_byte_a_cell(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"these words stand in every text but the last one {i}") for i in range(40)],
+                                 "doc_id bigint, text string")
+    collect, sizes = type(docs).collect, []
+
+    def spied(df):
+        rows = collect(df)
+        sizes.append(sum(len(v) for row in rows for v in row if isinstance(v, (bytes, bytearray))))
+        return rows
+
+    monkeypatch.setattr(type(docs), "collect", spied)
+    ngram_join.near_duplicates(docs).collect()
+    assert max(sizes) == 1 << ngram_join.CELL_BITS
