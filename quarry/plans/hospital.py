hospital_readmissions: clean the stays once for both sides of the join

Symptom: hospital_readmissions shuffled 251 MB for 20 MB of raw stays, over twelve times what it reads.
Evidence: two stages each scanned all 1.24 million stays and shuffled 101 MB to drop copies; the join asks for a known patient on one side only, so Spark planned the cleaning twice.
Fix: the four columns that the join and the admission dates use are written once after cleaning, and both sides read them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 440 -> 354 s, shuffle 2.49 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.37 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2561 -> 1413 s, shuffle 11.32 -> 7.18 GB, spill 7.50 -> 3.75 GB, read 2.42 -> 2.22 GB, longest task 45 -> 35 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 806 -> 668 s, shuffle 2.48 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.35 GB, longest task 352 -> 346 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -24,7 +24,7 @@ from quarry.operators.stats import moments, one_sample_result, tests_frame, welc
 from quarry.plans._io import table
 from quarry.plans._sql import profile_sql
 from quarry.session import input_tag, shared_dir
-from quarry.sources.tables import write_table
+from quarry.sources.tables import saved, write_table
 
 DATE_FORMAT = "d.M.yyyy"  # day.month.year, zero padding optional
 PLANNED = "Плановая"  # planned admission
@@ -236,8 +236,10 @@ def readmissions(stays: DataFrame, days: int = 30) -> DataFrame:
 
     An admission on the day of discharge is a transfer and doesn't count.  The
     admission dates of a patient are few, whatever the number of stays, so they
-    travel as one array and no pairs of stays are made.
+    travel as one array and no pairs of stays are made.  Stays and admission dates
+    read rows that are written once, so the stays are cleaned once for both.
     """
+    stays = saved(stays.select("user_id", "dept", "income_date", "outcome_date"), "stay-dates")
     dates = (stays.groupBy("user_id", "income_date").agg(F.count("*").alias("stays")).groupBy("user_id")
              .agg(F.collect_list(F.struct("income_date", "stays")).alias("admissions")))
     gap = F.array_min(F.transform(
@@ -245,8 +247,7 @@ def readmissions(stays: DataFrame, days: int = 30) -> DataFrame:
             F.date_add("outcome_date", 1), F.date_add("outcome_date", days))
             & ((a["income_date"] != F.col("income_date")) | (a["stays"] > 1))),  # another stay, not this one
         lambda a: F.datediff(a["income_date"], F.col("outcome_date"))))
-    return (stays.select("user_id", "dept", "income_date", "outcome_date").join(dates, "user_id", "left")
-            .select("dept", gap.alias("gap")).groupBy("dept")
+    return (stays.join(dates, "user_id", "left").select("dept", gap.alias("gap")).groupBy("dept")
             .agg(F.count("*").alias("stays"), F.count("gap").alias("readmitted"),
                  (F.count("gap") * F.lit(100.0) / F.count("*")).alias("readmitted_pct"),
                  F.avg("gap").alias("mean_gap_days")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -76,6 +77,27 @@ def test_unpadded_and_impossible_dates(spark):
     assert quarantine.count() == 2
 
 
+STAY_DATES = "user_id bigint, dept string, income_date date, outcome_date date, income_mkb string"
+
+
+def test_readmissions_of_odd_stays(spark):
+    day = lambda d: dt.date(2021, 3, d)
+    rows = [(1, "a", day(1), day(5), "X"), (1, "b", day(8), day(9), "X"),    # back after three days
+            (2, "a", day(10), day(4), "X"),                                  # ends before it begins: not its own follower
+            (3, "a", day(10), day(4), "X"), (3, "a", day(10), day(4), "Y"),  # each follows the other
+            (None, "a", day(1), day(5), "X"), (None, "a", day(8), day(9), "X"),  # unknown patients are not matched
+            (4, None, day(1), day(5), "X"), (4, None, day(5), day(6), "X")]  # a transfer
+    out = {r[0]: tuple(r[1:]) for r in h.readmissions(spark.createDataFrame(rows, STAY_DATES)).collect()}
+    assert out == {"a": (6, 3, 50.0, 5.0), "b": (1, 0, 0.0, None), None: (2, 0, 0.0, None)}
+    assert h.readmissions(spark.createDataFrame([], STAY_DATES)).count() == 0
+
+
+def test_readmissions_clean_the_stays_once(spark):
+    """Both sides of the join read written stays: neither looks at the raw columns again."""
+    df = h.hospital_readmissions_job(spark, data_dir("sf0.001"))
+    assert "mkb" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", ODD])
 def test_stay_tests_brute_force(spark, scale):
     clean = h.clean_stays(spark.read.parquet(data_dir(scale) + "/hospital_stays.parquet"))
