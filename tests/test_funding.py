@@ -65,6 +65,35 @@ def test_audit_chains(spark, scale):
         assert r[4] == r[2] - r[3]
 
 
+def _startups(spark, rows):
+    """Raw rows of ``(permalink, name, total, seed, mid_funding_at, rounds)``; the other columns are empty."""
+    given = ["permalink", "name", "funding_total_usd", "seed", "mid_funding_at", "funding_rounds"]
+    schema = spark.read.parquet(data_dir("sf0.001") + "/startups.parquet").schema
+    return spark.createDataFrame([tuple(dict(zip(given, r)).get(c) for c in schema.names) for r in rows], schema)
+
+
+def test_audit_counts_copies_and_dropped_rows_once(spark):
+    rows = ([("a", "A", "1,000", None, "2012-03-01", 60)] * 3 + [("b", "B", "2,000", None, None, 1)]
+            + [("c", None, " - ", None, None, 1)] * 2 + [("d", "D", None, 5.0, None, 1), (None, None, None, None, None, None)]
+            + [("e", "E", "0", None, "2012-03-01", 2)] * 2 + [("f", "F", "-5", None, None, None)])
+    expected = [("dedupe", 11, 7), ("drop_empty", 7, 7), ("drop_missing_total", 7, 4), ("drop_nonpositive_total", 4, 2),
+                ("remove_outliers", 2, 2), ("active_years", 2, 1)]
+    raw = _startups(spark, rows)
+    for base in (None, f.funding_base(raw)):
+        audit = rows_of_spark(f.cleaning_audit_table(raw, base).orderBy("step_no"))
+        assert [r[1:4] for r in audit] == expected
+    nothing = rows_of_spark(f.cleaning_audit_table(_startups(spark, [])))
+    assert [r[2:] for r in nothing] == [(0, 0, 0)] * 6
+
+
+def test_audit_compares_only_dropped_rows_again(spark):
+    """With a written base, only the count of raw rows reads all of them; the de-duplication reads the dropped ones."""
+    df = f.funding_cleaning_audit_job(spark, data_dir("sf0.001"))
+    nodes = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    above = [nodes[i - 1] for i, node in enumerate(nodes) if "Relation [permalink" in node]
+    assert ["Filter" in node for node in above] == [False, True]
+
+
 def test_clean_job_writes(spark, tmp_path):
     out = str(tmp_path / "funding")
     df = f.funding_clean_job(spark, data_dir("sf0.001"), out)
