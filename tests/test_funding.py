@@ -94,6 +94,12 @@ def test_audit_compares_only_dropped_rows_again(spark):
     assert ["Filter" in node for node in above] == [False, True]
 
 
+def test_audit_looks_for_outliers_once(spark):
+    """The counts after the outlier step read written rows; none of them joins the fences of the markets again."""
+    df = f.funding_cleaning_audit_job(spark, data_dir("sf0.001"))
+    assert "_low" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_clean_job_writes(spark, tmp_path):
     out = str(tmp_path / "funding")
     df = f.funding_clean_job(spark, data_dir("sf0.001"), out)
