@@ -110,21 +110,26 @@ def stay_summary(stays: DataFrame, k: float = 1.5) -> DataFrame:
 
     n, mean, sample std, min, exact quartiles (linear interpolation), max,
     IQR, whiskers (the furthest values inside the ``k * IQR`` fences) and the
-    count of rows outside them.  The fences are scalar subqueries of the
-    first aggregate, so the second pass needs no join.
+    count of rows outside them.  All figures follow from the number of stays of
+    each length, so the stays are read once.  The fences are scalar subqueries of
+    the first aggregate, so the second pass over the lengths needs no join.
     """
-    v = F.col("bed_days")
-    stats = stays.agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-                      F.min(v).alias("min"), quantile_expr(v, [0.25, 0.5, 0.75]).alias("_q"), F.max(v).alias("max"))
-    stats = stats.select("n", "mean", "std", "min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
+    v, n = F.col("bed_days"), F.col("stays")
+    lengths = stays.where(v.isNotNull()).groupBy(v).agg(F.count(v).alias("stays"))
+    stats = lengths.agg(F.coalesce(F.sum(n), F.lit(0)).alias("n"),
+                        (F.sum(v.cast("double") * n) / F.sum(n)).alias("mean"), F.min(v).alias("min"),
+                        quantile_expr(v, [0.25, 0.5, 0.75], frequency=n).alias("_q"), F.max(v).alias("max"))
+    stats = stats.select("n", "mean", "min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                          F.col("_q")[2].alias("q3"), "max", (F.col("_q")[2] - F.col("_q")[0]).alias("iqr"))
-    fenced = with_row(stays.select(v), stats.select("q1", "q3", "iqr"), "_f")
+    fenced = with_row(lengths, stats.select("mean", "q1", "q3", "iqr"), "_f")
     q1, q3, iqr = F.col("_f.q1"), F.col("_f.q3"), F.col("_f.iqr")
     low, high = q1 - F.lit(k) * iqr, q3 + F.lit(k) * iqr
     inside = (v >= low) & (v <= high)
-    tails = fenced.agg(F.min(F.when(inside, v)).alias("whisker_low"), F.max(F.when(inside, v)).alias("whisker_high"),
-                       F.count_if(v.isNotNull() & ~inside).alias("outliers"))
-    return attach(stats, tails)
+    tails = fenced.agg(F.sqrt(F.try_divide(F.sum(n * F.pow(v - F.col("_f.mean"), 2)), F.sum(n) - 1)).alias("std"),
+                       F.min(F.when(inside, v)).alias("whisker_low"), F.max(F.when(inside, v)).alias("whisker_high"),
+                       F.coalesce(F.sum(F.when(~inside, n)), F.lit(0)).alias("outliers"))
+    return attach(stats, tails).select("n", "mean", "std", "min", "q1", "median", "q3", "max", "iqr", "whisker_low",
+                                       "whisker_high", "outliers")
 
 
 HOSPITAL_STAY_SUMMARY_SQL = _with_clean("""

@@ -74,7 +74,7 @@ def _startups(spark, rows):
 
 def test_audit_counts_copies_and_dropped_rows_once(spark):
     rows = ([("a", "A", "1,000", None, "2012-03-01", 60)] * 3 + [("b", "B", "2,000", None, None, 1)]
-            + [("c", None, " - ", None, None, 1)] * 2 + [("d", "D", None, 5.0, None, 1), (None, None, None, None, None, None)]
+            + [("c", None, " - ", None, None, 1)] * 2 + [("d", "D", None, 5.0, None, 1), (None,) * 6]
             + [("e", "E", "0", None, "2012-03-01", 2)] * 2 + [("f", "F", "-5", None, None, None)])
     expected = [("dedupe", 11, 7), ("drop_empty", 7, 7), ("drop_missing_total", 7, 4), ("drop_nonpositive_total", 4, 2),
                 ("remove_outliers", 2, 2), ("active_years", 2, 1)]

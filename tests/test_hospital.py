@@ -77,13 +77,32 @@ def test_unpadded_and_impossible_dates(spark):
     assert quarantine.count() == 2
 
 
+def test_stay_summary_of_few_and_missing_bed_days(spark):
+    def summary(*days):
+        stays = spark.createDataFrame([(d, "a") for d in days], "bed_days bigint, dept string")
+        return tuple(h.stay_summary(stays).first())
+
+    assert summary() == (0, *[None] * 10, 0)
+    assert summary(None, 4) == (1, 4.0, None, 4, 4.0, 4.0, 4.0, 4, 0.0, 4, 4, 0)
+    expected = (5, 9.6, math.sqrt(289.3), 1, 2.0, 2.0, 3.0, 40, 1.0, 1, 3, 1)
+    assert summary(1, 2, 2, 3, None, 40) == pytest.approx(expected)
+
+
+def test_stay_summary_reads_the_cleaned_stays_once(spark):
+    """Every pass starts from the stays per length, which Spark computes once for all of them."""
+    df = h.hospital_stay_summary_job(spark, data_dir("sf0.001"))
+    nodes = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    cleaned = [node for node in nodes if "Aggregate [" in node and "outcome_mkb" in node]
+    assert 0 < len(cleaned) == sum("Aggregate [bed_days#" in node for node in nodes)
+
+
 STAY_DATES = "user_id bigint, dept string, income_date date, outcome_date date, income_mkb string"
 
 
 def test_readmissions_of_odd_stays(spark):
     day = lambda d: dt.date(2021, 3, d)
     rows = [(1, "a", day(1), day(5), "X"), (1, "b", day(8), day(9), "X"),    # back after three days
-            (2, "a", day(10), day(4), "X"),                                  # ends before it begins: not its own follower
+            (2, "a", day(10), day(4), "X"),                                  # ends before it begins, follows no stay
             (3, "a", day(10), day(4), "X"), (3, "a", day(10), day(4), "Y"),  # each follows the other
             (None, "a", day(1), day(5), "X"), (None, "a", day(8), day(9), "X"),  # unknown patients are not matched
             (4, None, day(1), day(5), "X"), (4, None, day(5), day(6), "X")]  # a transfer
